@@ -27,6 +27,10 @@ def _norm(value):
         if value.tzinfo is not None:
             value = value.tz_convert("UTC").tz_localize(None)
         return value.to_pydatetime()
+    if hasattr(value, "tolist") and getattr(value, "ndim", 0) > 0:
+        return [_norm(v) for v in value.tolist()]
+    if isinstance(value, (list, tuple)):
+        return [_norm(v) for v in value]
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
         try:
             return _norm(value.item())
@@ -58,7 +62,13 @@ def _close(a, b, rel: float) -> bool:
 
 
 def _key(row):
-    return tuple((v is None, str(round(v, 6) if isinstance(v, float) else v)) for v in row)
+    def text(v):
+        if isinstance(v, float):
+            return str(round(v, 6))
+        if isinstance(v, list):
+            return str([round(x, 6) if isinstance(x, float) else x for x in v])
+        return str(v)
+    return tuple((v is None, text(v)) for v in row)
 
 
 def assert_same_rows(spark_df, duck_frame: pd.DataFrame, rel: float = 1e-9) -> None:
