@@ -10,26 +10,35 @@ holds about ``n / buckets`` rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 65_536
 
 
 def add_ordinal(df: DataFrame, order: Sequence[Column], lead: Column,
                 partition_cols: Sequence[str] = (), out_col: str = "ordinal",
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                rows: int | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add a 0-based ordinal per partition group, following ``order``.
 
     ``lead`` is a numeric expression that never decreases along ``order`` (for
     example the first order column, or its negation for a descending order);
     only it is used to cut buckets. Ties on ``order`` are broken arbitrarily, so
-    give a unique tie-breaker last for a deterministic result.
+    give a unique tie-breaker last for a deterministic result. ``rows`` (the row
+    count, if known) sets the bucket count so that a bucket holds about
+    ``rows_per_bucket`` rows; a table that fits one bucket needs no boundaries.
     """
     parts = list(partition_cols)
+    n = df.count() if rows is None else rows
+    buckets = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
+    if buckets == 1:
+        within = Window.partitionBy(*parts).orderBy(*order)
+        return df.withColumn(out_col, (F.row_number().over(within) - 1).cast("bigint"))
     work = df.withColumn("__lead", lead.cast("double"))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = work.agg(F.percentile_approx("__lead", probs, 10 * buckets)).first()[0] or []

@@ -30,7 +30,7 @@ def holdout(df: DataFrame, key: str, fraction: float = 0.1, seed: int = 7132016,
     m = math.ceil(fraction * n)
     h = seeded_hash(key, seed)
     ranked = add_ordinal(df.withColumn("__h", h), [F.col("__h"), F.col(key)], F.col("__h"),
-                         out_col="__ord")
+                         out_col="__ord", rows=n)
     return ranked.withColumn(out_col, F.col("__ord") < F.lit(m)).drop("__h", "__ord")
 
 
