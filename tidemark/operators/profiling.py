@@ -86,22 +86,26 @@ def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
     ``model_a, model_b, n, corr``: n counts rows where both are non-null; corr is
     NULL when n < 2 or either side is constant over those rows. One aggregate
-    pass computes all pairs."""
+    pass computes each unordered pair once, so corr(a, b) = corr(b, a) exactly."""
     aggs = []
-    pairs = [(a, b) for a in cols for b in cols]
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x = F.when(both, F.col(a).cast("double"))
-        y = F.when(both, F.col(b).cast("double"))
-        aggs += [F.count(x).alias(f"n{i}"), F.covar_samp(x, y).alias(f"c{i}"),
-                 F.stddev_samp(x).alias(f"sx{i}"), F.stddev_samp(y).alias(f"sy{i}")]
+    index = {}
+    for i, a in enumerate(cols):
+        for b in cols[i:]:
+            j = len(index)
+            index[(a, b)] = index[(b, a)] = j
+            both = F.col(a).isNotNull() & F.col(b).isNotNull()
+            x = F.when(both, F.col(a).cast("double"))
+            y = F.when(both, F.col(b).cast("double"))
+            aggs += [F.count(x).alias(f"n{j}"), F.covar_samp(x, y).alias(f"c{j}"),
+                     F.stddev_samp(x).alias(f"sx{j}"), F.stddev_samp(y).alias(f"sy{j}")]
     wide = df.agg(*aggs)
     items = []
-    for i, (a, b) in enumerate(pairs):
-        denom = F.col(f"sx{i}") * F.col(f"sy{i}")
-        corr = F.when((F.col(f"n{i}") >= 2) & (denom > 0), F.col(f"c{i}") / denom)
-        if a == b:
-            corr = F.when((F.col(f"n{i}") >= 2) & (denom > 0), F.lit(1.0))
-        items.append(F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"),
-                              F.col(f"n{i}").alias("n"), corr.alias("corr")))
+    for a in cols:
+        for b in cols:
+            j = index[(a, b)]
+            denom = F.col(f"sx{j}") * F.col(f"sy{j}")
+            ok = (F.col(f"n{j}") >= 2) & (denom > 0)
+            corr = F.when(ok, F.lit(1.0) if a == b else F.col(f"c{j}") / denom)
+            items.append(F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"),
+                                  F.col(f"n{j}").alias("n"), corr.alias("corr")))
     return wide.select(F.inline(F.array(*items)))
