@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# Reader-side NULL marker that cannot appear in written text.
+NULL_TOKEN = "\u0000"
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
@@ -41,8 +45,13 @@ def write_table(df: DataFrame, path: str) -> None:
 
 
 def read_written_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back a folder written by ``write_table`` with its known schema."""
+    """Read back a folder written by ``write_table`` with its known schema.
+
+    An unquoted empty field is NULL and a quoted empty field is the empty
+    string: the reader's NULL token is set to a value that never occurs in
+    text, so only truly empty fields map to it."""
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
+            .option("multiLine", True).option("nullValue", NULL_TOKEN).option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "FAILFAST").schema(schema).csv(path))
 
