@@ -19,4 +19,12 @@ Layout:
 * ``streaming``  incremental upserts, ingestion and running aggregates
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Arrow UDFs defined in this package are shipped to executors by value, so a
+# worker does not need the package installed to run them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
