@@ -1,0 +1,204 @@
+"""Tree ensembles on MLlib: random forests with out-of-bag scoring, gradient
+boosting on log loss, and gradient boosting on exponential loss.
+
+Parameters use one vocabulary across learners (``trees``, ``criterion``,
+``max_features``, ``max_depth``, ``min_split``, ``min_leaf``,
+``min_leaf_fraction``, ``max_leaves``, ``rate``, ``subsample``, ``loss``).
+Limits MLlib lacks are met conservatively: a node needs ``min_split`` rows to
+split when each child needs at least half of it, and ``max_leaves`` holds when
+the depth is at most log2 of it.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.operators.splits import seeded_hash
+from tidemark.tuning.parallel import parallel_map
+
+UNLIMITED_DEPTH = 30          # MLlib's deepest tree
+MAX_WEIGHT_FRACTION = 0.4999  # MLlib requires a fraction below one half
+# Cumulative Poisson(1) probabilities P(X <= k), k = 0..9, for bootstrap counts.
+POISSON1_CDF = [math.exp(-1.0) * sum(1.0 / math.factorial(j) for j in range(k + 1)) for k in range(10)]
+
+
+def vectorized(df: DataFrame, col: str = "features", out: str = "vec") -> DataFrame:
+    return df.withColumn(out, array_to_vector(F.col(col)))
+
+
+def tree_limits(p: dict) -> dict:
+    depth = p.get("max_depth") or UNLIMITED_DEPTH
+    depth = min(int(depth), UNLIMITED_DEPTH)
+    if p.get("max_leaves"):
+        depth = min(depth, max(1, int(math.floor(math.log2(p["max_leaves"])))))
+    min_split = max(int(p.get("min_split") or 2), 2)
+    min_rows = max(int(p.get("min_leaf") or 1), math.ceil(min_split / 2))
+    fraction = min(float(p.get("min_leaf_fraction") or 0.0), MAX_WEIGHT_FRACTION)
+    return {"maxDepth": depth, "minInstancesPerNode": min_rows, "minWeightFractionPerNode": fraction}
+
+
+def _subset(p: dict) -> str:
+    value = p.get("max_features") or "sqrt"
+    return {"none": "all", None: "all"}.get(value, value)
+
+
+def forest(p: dict, seed: int, features: str = "vec", label: str = "label",
+           weight: str | None = None, bootstrap: bool = True) -> RandomForestClassifier:
+    est = RandomForestClassifier(featuresCol=features, labelCol=label, seed=seed,
+                                 numTrees=int(p.get("trees", 100)),
+                                 impurity=p.get("criterion", "gini"),
+                                 featureSubsetStrategy=_subset(p), bootstrap=bootstrap,
+                                 maxBins=32, cacheNodeIds=True, maxMemoryInMB=1024,
+                                 **tree_limits(p))
+    if weight:
+        est.setWeightCol(weight)
+    return est
+
+
+def poisson_weight(key: str, seed: int, bag: int) -> Column:
+    """Bootstrap multiplicity of a row in bag ``bag``: Poisson(1) drawn from a
+    seeded hash of the key, so it depends on nothing but seed, bag and key."""
+    u = seeded_hash(key, seed * 1000 + bag).cast("double") / float(2 ** 60)
+    expr = F.when(u < POISSON1_CDF[0], F.lit(0.0))
+    for k, c in enumerate(POISSON1_CDF[1:], start=1):
+        expr = expr.when(u < c, F.lit(float(k)))
+    return expr.otherwise(F.lit(float(len(POISSON1_CDF))))
+
+
+def bag_sizes(trees: int, bags: int) -> list[int]:
+    bags = max(1, min(bags, trees))
+    return [trees // bags + (1 if i < trees % bags else 0) for i in range(bags)]
+
+
+@dataclass
+class OutOfBag:
+    """Out-of-bag probability sums per row for a sequence of bags."""
+    votes: DataFrame                       # key, label, bag, trees, p1 (probability of 1)
+    sizes: list = field(default_factory=list)
+
+
+def out_of_bag_votes(df: DataFrame, key: str, p: dict, seed: int, bags: int,
+                     label: str = "label") -> OutOfBag:
+    """Grow ``p['trees']`` trees in ``bags`` bootstrap bags. Every bag is one
+    MLlib forest fitted on its Poisson-weighted rows (bootstrap off, so the
+    weights are the bag); the rows it left out get its averaged probability."""
+    sizes = bag_sizes(int(p.get("trees", 100)), bags)
+
+    def grow(b: int) -> DataFrame:
+        weighted = df.withColumn("__w", poisson_weight(key, seed, b))
+        model = forest({**p, "trees": sizes[b]}, seed + b, weight="__w", bootstrap=False,
+                       label=label).fit(weighted.where(F.col("__w") > 0))
+        left_out = model.transform(weighted.where(F.col("__w") == 0))
+        return left_out.select(key, label, F.lit(b).alias("bag"), F.lit(sizes[b]).alias("trees"),
+                               vector_to_array("probability")[1].alias("p1"))
+
+    parts = parallel_map(grow, range(len(sizes)))
+    votes = parts[0]
+    for part in parts[1:]:
+        votes = votes.unionByName(part)
+    return OutOfBag(votes, sizes)
+
+
+def oob_accuracy(oob: OutOfBag, key: str, label: str = "label", first_bags: int | None = None) -> DataFrame:
+    """``trees, rows_scored, oob_accuracy`` using the first ``first_bags`` bags.
+
+    A row's probability is the tree-weighted mean over the bags that left it
+    out; rows never left out are not scored."""
+    bags = len(oob.sizes) if first_bags is None else first_bags
+    trees = sum(oob.sizes[:bags])
+    per_row = (oob.votes.where(F.col("bag") < bags).groupBy(key, label)
+                  .agg((F.sum(F.col("p1") * F.col("trees")) / F.sum("trees")).alias("p")))
+    return per_row.agg(F.lit(trees).cast("int").alias("trees"),
+                       F.count(F.lit(1)).alias("rows_scored"),
+                       F.avg(((F.col("p") > 0.5).cast("double") == F.col(label)).cast("double"))
+                       .alias("oob_accuracy"))
+
+
+def boosting_deviance(p: dict, seed: int, features: str = "vec", label: str = "label") -> GBTClassifier:
+    return GBTClassifier(featuresCol=features, labelCol=label, seed=seed, lossType="logistic",
+                         maxIter=int(p.get("trees", 100)), stepSize=float(p.get("rate", 0.1)),
+                         subsamplingRate=float(p.get("subsample", 1.0)), maxBins=64,
+                         **tree_limits({**p, "max_depth": p.get("max_depth", 3)}))
+
+
+@dataclass
+class ExponentialBoostModel:
+    """F(x) = f0 + rate * sum of tree outputs; predict 1 when F > 0."""
+    f0: float
+    rate: float
+    trees: list
+    losses: list
+
+    def transform(self, df: DataFrame, features: str = "vec") -> DataFrame:
+        score = F.lit(self.f0)
+        out = df
+        for i, tree in enumerate(self.trees):
+            out = tree.setFeaturesCol(features).setPredictionCol(f"__t{i}").transform(out)
+            score = score + F.lit(self.rate) * F.col(f"__t{i}")
+        out = out.withColumn("score", score)
+        return (out.drop(*[f"__t{i}" for i in range(len(self.trees))])
+                   .withColumn("prediction", (F.col("score") > 0).cast("double")))
+
+    def save(self, path: str) -> None:
+        import json
+        import os
+        for i, tree in enumerate(self.trees):
+            tree.write().overwrite().save(os.path.join(path, f"tree_{i:05d}"))
+        spark_json = {"f0": self.f0, "rate": self.rate, "trees": len(self.trees), "losses": self.losses}
+        from pyspark.sql import SparkSession
+        spark = SparkSession.getActiveSession()
+        spark.createDataFrame([(json.dumps(spark_json),)], "meta string") \
+            .coalesce(1).write.mode("overwrite").text(os.path.join(path, "meta"))
+
+    @staticmethod
+    def load(path: str) -> "ExponentialBoostModel":
+        import json
+        import os
+        from pyspark.sql import SparkSession
+        spark = SparkSession.getActiveSession()
+        meta = json.loads(spark.read.text(os.path.join(path, "meta")).first()[0])
+        trees = [DecisionTreeRegressionModel.load(os.path.join(path, f"tree_{i:05d}"))
+                 for i in range(meta["trees"])]
+        return ExponentialBoostModel(meta["f0"], meta["rate"], trees, meta["losses"])
+
+
+def boosting_exponential(df: DataFrame, p: dict, seed: int, features: str = "vec",
+                         label: str = "label") -> ExponentialBoostModel:
+    """Gradient boosting on exp(-yF), y in {-1, 1}.
+
+    Starts at half the log-odds. Each round fits a regression tree to y with
+    weights exp(-yF); a leaf's value is then sum(w y) / sum(w), the Newton step
+    of the exponential loss in that leaf, which can only lower the loss, and the
+    tree is added with shrinkage ``rate``. The score column is checkpointed
+    every round, so the lineage stays one round long."""
+    rounds = int(p.get("trees", 100))
+    rate = float(p.get("rate", 0.1))
+    subsample = float(p.get("subsample", 1.0))
+    limits = tree_limits({**p, "max_depth": p.get("max_depth", 3)})
+    y = F.col(label) * 2 - 1
+    stats = df.agg(F.avg(label).alias("m")).first()
+    pos = min(max(stats["m"], 1e-12), 1 - 1e-12)
+    f0 = 0.5 * math.log(pos / (1 - pos))
+    work = df.select(features, label, F.lit(f0).alias("__F")).checkpoint(eager=True)
+    trees, losses = [], []
+    for r in range(rounds):
+        weighted = work.withColumns({"__y": y.cast("double"), "__w": F.exp(-y * F.col("__F"))})
+        losses.append(weighted.agg(F.avg("__w")).first()[0])
+        fit_rows = weighted
+        if subsample < 1.0:
+            fit_rows = weighted.sample(fraction=subsample, seed=seed + r)
+        tree = DecisionTreeRegressor(featuresCol=features, labelCol="__y", weightCol="__w",
+                                     seed=seed + r, maxBins=64, **limits).fit(fit_rows)
+        trees.append(tree)
+        step = tree.setPredictionCol("__step").transform(work)
+        work = step.select(features, label, (F.col("__F") + rate * F.col("__step")).alias("__F")) \
+            .checkpoint(eager=True)
+    losses.append(work.select(F.exp(-y * F.col("__F")).alias("l")).agg(F.avg("l")).first()[0])
+    return ExponentialBoostModel(f0, rate, trees, losses)
