@@ -143,16 +143,20 @@ def select_then_classify_cv(spark: SparkSession, root: str, k: int = 22) -> Data
 
 def kernel_fit_predict(train: DataFrame, score: DataFrame, k: int = SVM_K, C: float = SVM_C,
                        seed: int = MODEL_SEED):
-    """Fit the kernel classifier on ``train`` (top-k features chosen there) and
-    return the model and its predictions for ``score``."""
+    """Fit the kernel classifier on ``train`` and return it with its predictions for ``score``."""
+    model = kernel_fit(train, k, C, seed)
+    return model, model.transform(score)
+
+
+def kernel_fit(train: DataFrame, k: int = SVM_K, C: float = SVM_C, seed: int = MODEL_SEED):
+    """Kernel classifier on the top-k ANOVA features of ``train``, fitted there."""
     width = len(Fe.CROSSED_FEATURES)
     moments = fold_class_moments(train, "features", "label", None, width)
     positions = top_k(pool(moments), k)
     spec = kernel.KernelSpec(None, positions, [C])
     (thetas,) = kernel.fit_batch(train, [spec], width, seed)
-    model = kernel.model_of(thetas[0], positions, width, kernel.DEFAULT_COMPONENTS, seed,
-                            spec.gamma_value())
-    return model, model.transform(score)
+    return kernel.model_of(thetas[0], positions, width, kernel.DEFAULT_COMPONENTS, seed,
+                           spec.gamma_value())
 
 
 def kernel_svm_fit(spark: SparkSession, root: str) -> DataFrame:
