@@ -37,11 +37,13 @@ def _line_pattern(width: int) -> str:
     return "(?s)^" + ",".join([FIELD] * width) + "$"
 
 
-def _field(line: Column, index: int) -> Column:
-    """Raw text of field ``index`` (0-based) of a line already known to match."""
-    prefix = ",".join([FIELD] * index)
-    pattern = "(?s)^" + (prefix + "," if index else "") + "(" + FIELD + ")"
-    return F.regexp_extract(line, pattern, 1)
+# A comma outside double quotes: an even number of quotes follows it.
+COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def _fields(line: Column) -> Column:
+    """Raw field texts of a line already known to have the CSV shape."""
+    return F.split(line, COMMA_OUTSIDE_QUOTES, -1)
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -57,8 +59,9 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     shaped = F.col("__text").rlike(_line_pattern(width))
     values = {}
     checks = []
+    df = df.withColumn("__fields", F.when(shaped, _fields(F.col("__text"))))
     for i, (name, kind) in enumerate(ARRIVAL_FIELDS):
-        raw = _field(F.col("__text"), i)
+        raw = F.col("__fields")[i]
         unq = F.when(raw.startswith('"'),
                      F.regexp_replace(F.regexp_extract(raw, r'(?s)^"(.*)"$', 1), '""', '"')
                      ).otherwise(raw)
