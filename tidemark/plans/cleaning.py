@@ -33,8 +33,7 @@ def current_score(spark: SparkSession, root: str) -> DataFrame:
 def current_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Latest record per passenger, written to the work folder (replacing the
     previous version) and returned from there."""
-    path = work_path(spark, "current_manifest", fresh=True)
-    return materialize(current_train(spark, root), path)
+    return materialize(current_train(spark, root), work_path(spark, "tables", "current_manifest"))
 
 
 def preview_first_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
@@ -132,7 +131,7 @@ def clean_training_manifest(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned labelled table, written to the work folder and read back."""
     train = materialize(current_train(spark, root), work_path(spark, "current_train", fresh=True))
     _, cleaned = M.clean_training(train)
-    return materialize(cleaned, work_path(spark, "cleaned_train", fresh=True))
+    return materialize(cleaned, work_path(spark, "tables", "cleaned_manifest"))
 
 
 def prepare_scoring_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -141,4 +140,4 @@ def prepare_scoring_manifest(spark: SparkSession, root: str) -> DataFrame:
     score = current_score(spark, root)
     model = M.cleaning_pipeline().fit(train)
     prepared = M.prepare_scoring(score, train, model)
-    return materialize(prepared, work_path(spark, "prepared_score", fresh=True))
+    return materialize(prepared, work_path(spark, "tables", "prepared_scoring_manifest"))

@@ -93,13 +93,32 @@ def _sweep_rows(counts: dict, ks, folds) -> list[dict]:
     return _choose_first_best(rows)
 
 
-def naive_bayes_k_sweep(spark: SparkSession, root: str) -> DataFrame:
-    folded = training_folds(feature_rows(spark, root, crossed=False))
-    rows = bayes_sweep(folded)
+def _sweep_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame([(r["k"], r["cv_accuracy"], r["chosen"]) for r in rows],
                                  "k int, cv_accuracy double, chosen boolean")
 
 
+def _record(spark: SparkSession, name: str, trials: DataFrame, model) -> None:
+    """Write a sweep's trials and its refitted model to the work folder."""
+    base = work_path(spark, "sweeps", name, fresh=True)
+    trials.write.mode("overwrite").parquet(base + "/trials")
+    model.save(base + "/model")
+
+
+def naive_bayes_k_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """k = 10..28 by shuffled 10-fold CV; the chosen k is refitted on the whole
+    training part and saved with the trials."""
+    rows_all = feature_rows(spark, root, crossed=False)
+    folded = training_folds(rows_all)
+    rows = bayes_sweep(folded)
+    k = next(r["k"] for r in rows if r["chosen"])
+    whole = pool(fold_class_moments(rows_all.where(~F.col("in_holdout")), "features", "label", None,
+                                    len(Fe.BASE_FEATURES)))
+    out = _sweep_frame(spark, rows)
+    _record(spark, "naive_bayes", out, bayes.model_from_pooled(whole, top_k(whole, k)))
+    return out
+
+
 # --- logistic regression ------------------------------------------------------------
 
 def logistic_regression_fit(spark: SparkSession, root: str, C: float = 1.0) -> DataFrame:
@@ -124,11 +143,20 @@ def logistic_sweep(folded: DataFrame, ks, C: float = 1.0) -> dict:
 
 
 def logistic_k_sweep(spark: SparkSession, root: str) -> DataFrame:
-    folded = training_folds(feature_rows(spark, root, crossed=True))
+    """k = 10..28 by shuffled 10-fold CV with selection inside each fold; the
+    chosen k is refitted on the whole training part and saved with the trials."""
+    rows_all = feature_rows(spark, root, crossed=True)
+    folded = training_folds(rows_all)
     res = logistic_sweep(folded, LOGIT_KS)
     rows = _sweep_rows(res["counts"], LOGIT_KS, res["folds"])
-    return spark.createDataFrame([(r["k"], r["cv_accuracy"], r["chosen"]) for r in rows],
-                                 "k int, cv_accuracy double, chosen boolean")
+    k = next(r["k"] for r in rows if r["chosen"])
+    part = rows_all.where(~F.col("in_holdout"))
+    positions = top_k(pool(fold_class_moments(part, "features", "label", None,
+                                              len(Fe.CROSSED_FEATURES))), k)
+    (theta,) = logistic.fit_batch(part, [logistic.Spec(None, positions, 1.0)])
+    out = _sweep_frame(spark, rows)
+    _record(spark, "logistic", out, logistic.model_of(theta, positions))
+    return out
 
 
 def select_then_classify_cv(spark: SparkSession, root: str, k: int = 22) -> DataFrame:
@@ -185,7 +213,13 @@ def svm_grid(folded: DataFrame, ks=SVM_KS, Cs=SVM_CS, seed: int = MODEL_SEED) ->
 
 
 def svm_grid_search(spark: SparkSession, root: str) -> DataFrame:
-    folded = training_folds(feature_rows(spark, root, crossed=True))
+    """The 165-point (k, C) grid by shuffled 10-fold CV; the chosen point is
+    refitted on the whole training part and saved with the trials."""
+    rows_all = feature_rows(spark, root, crossed=True)
+    folded = training_folds(rows_all)
     rows = svm_grid(folded)
-    return spark.createDataFrame([(r["k"], r["C"], r["cv_accuracy"], r["chosen"]) for r in rows],
-                                 "k int, C double, cv_accuracy double, chosen boolean")
+    best = next(r for r in rows if r["chosen"])
+    out = spark.createDataFrame([(r["k"], r["C"], r["cv_accuracy"], r["chosen"]) for r in rows],
+                                "k int, C double, cv_accuracy double, chosen boolean")
+    _record(spark, "kernel", out, kernel_fit(rows_all.where(~F.col("in_holdout")), best["k"], best["C"]))
+    return out
