@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import nan_to_null
 
 DEFAULT_MAX_GROUPS = 4096
+# Up to this many groups a CASE expression is cheapest; beyond it the fitted
+# means (at most maxGroups rows) are broadcast and joined.
+CASE_GROUPS = 64
 
 
 def _eq(col: str, value) -> Column:
@@ -98,15 +101,22 @@ class GroupMeanImputerModel(Model, _ImputerParams, DefaultParamsReadable, Defaul
         out = self.getOrDefault(self.outputCol) or src
         flag = self.getOrDefault(self.filledCol)
         value = nan_to_null(src)
-        if self._stats is None:
-            mean = _case_lookup(keys, self.getOrDefault(self.means))
-        else:
+        means = self.getOrDefault(self.means)
+        joined = self._stats is not None or len(means) > CASE_GROUPS
+        if self._stats is not None:
             df = df.join(self._stats, keys, "left")
             mean = F.col("__mean")
+        elif joined:
+            schema = df.select(*keys).schema.add("__mean", "double")
+            table = df.sparkSession.createDataFrame([tuple(r) for r in means], schema)
+            df = df.join(F.broadcast(table), keys, "left")
+            mean = F.col("__mean")
+        else:
+            mean = _case_lookup(keys, means)
         if flag:
             df = df.withColumn(flag, value.isNull() & mean.isNotNull())
         df = df.withColumn(out, F.coalesce(value, mean.cast("double")))
-        return df.drop("__mean") if self._stats is not None else df
+        return df.drop("__mean") if joined else df
 
 
 class _RareParams(Params):
