@@ -69,6 +69,13 @@ def null_if(c: str | Column, values: Iterable) -> Column:
     return F.when(~c.isin(list(values)), c)
 
 
+def set_where(c: str | Column, pred: Column, value) -> Column:
+    """``value`` where ``pred`` holds, the column elsewhere; a NULL predicate
+    (a missing operand) does not match."""
+    return F.when(F.coalesce(pred, F.lit(False)), F.lit(value) if not isinstance(value, Column)
+                  else value).otherwise(col_of(c))
+
+
 def is_present(c: str | Column) -> Column:
     """True when the value is not NULL (empty text still counts as present)."""
     return col_of(c).isNotNull()

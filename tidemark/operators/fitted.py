@@ -3,10 +3,11 @@ grouping and standardisation.
 
 Each is a ``pyspark.ml`` Estimator whose fitted Model holds only bounded state
 (group means, a vocabulary, two moments per column) as JSON parameters, so it
-persists with ``save``/``load`` and transforms with pure column expressions:
-no join and no shuffle at transform time. The state is gathered by one
-aggregate; a hard cap on its size keeps the driver safe, and above the cap the
-model keeps the statistics as a DataFrame and joins instead.
+persists with ``save``/``load`` and transforms without a shuffle: column
+expressions, or a broadcast of the capped state when it has many groups. The
+state is gathered by one aggregate; a hard cap on its size keeps the driver
+safe, and above the cap the model keeps the statistics as a DataFrame and
+joins instead.
 """
 
 from __future__ import annotations
