@@ -8,6 +8,7 @@ import pytest
 
 from tests.oracle import assert_same_rows, duck_connection
 from tidemark.plans import features as Fe
+from tidemark.plans import learners as L
 from tidemark.plans import features_sql as FS
 from tidemark.plans import splits as Sp
 from tidemark.plans import splits_sql as SS
@@ -26,6 +27,7 @@ CASES = {
     "holdout_split": (Sp.holdout_split, SS.HOLDOUT_SPLIT_SQL),
     "shuffled_stratified_folds": (Sp.shuffled_stratified_folds, SS.SHUFFLED_STRATIFIED_FOLDS_SQL),
     "ordered_stratified_folds": (Sp.ordered_stratified_folds, SS.ORDERED_STRATIFIED_FOLDS_SQL),
+    "gaussian_naive_bayes_fit": (L.gaussian_naive_bayes_fit, FS.GAUSSIAN_NAIVE_BAYES_FIT_SQL),
 }
 
 

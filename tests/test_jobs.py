@@ -61,3 +61,18 @@ def test_forest_fit_respects_depth_and_split_limits(spark, small_root):
     for tree in model.trees:
         assert tree.depth <= 2  # six leaves allow depth two (four leaves)
         assert tree.numNodes <= 2 * 6 - 1
+
+
+def test_meta_learner_cross_validates_near_best_single_model(spark, data_dir):
+    from tidemark.plans.stacking import META_BASE, labelled_votes
+    from tidemark.plans.votes import base_vote_holdout_accuracy
+    from tidemark.models.trees import boosting_deviance
+    from tidemark.operators.splits import stratified_folds
+    from tidemark.tuning.validation import cross_validate
+    root = os.path.join(data_dir, "sf0.01")
+    holdout, _ = labelled_votes(spark, root)
+    folded = stratified_folds(holdout.drop("vec"), "passenger_id", "label", 5)
+    folded = Tm.vectorized(folded).cache()
+    score, _ = cross_validate(boosting_deviance(META_BASE, 7112016), folded)
+    best = base_vote_holdout_accuracy(spark, root).agg(F.max("accuracy")).first()[0]
+    assert score >= best - 0.02

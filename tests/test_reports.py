@@ -71,3 +71,16 @@ def test_group_median_rank_bound(spark, small_root):
 def test_validation_flags_known_dirt(spark, small_root):
     rules = {r["rule"] for r in R.validate_manifest_rows(spark, small_root).select("rule").collect()}
     assert {"sex_domain", "pclass_domain"} <= rules
+
+
+def test_validation_matches_pandas_rules(spark, small_root):
+    import pandas as pd
+    raw = pd.read_parquet(os.path.join(small_root, "manifest_train.parquet"))
+    got = R.validate_manifest_rows(spark, small_root).toPandas()
+    sex_bad = (~raw["sex"].isin(["male", "female"])).sum()
+    pclass_bad = (~raw["pclass"].isin([1, 2, 3])).sum()
+    port_bad = (raw["embarked"].notna() & ~raw["embarked"].isin(["S", "C", "Q"])).sum()
+    counts = got["rule"].value_counts()
+    assert counts.get("sex_domain", 0) == sex_bad
+    assert counts.get("pclass_domain", 0) == pclass_bad
+    assert counts.get("embarked_domain", 0) == port_bad

@@ -68,3 +68,21 @@ def test_arrival_files_load_exactly_once(spark, small_root, tmp_path):
     assert final.count() == expected.count() == again.count()
     assert final.exceptAll(expected).count() == 0
     assert final.groupBy("file_name", "line_no").count().where("count > 1").count() == 0
+
+
+def test_latest_votes_stream_equals_batch(spark, small_root, tmp_path):
+    from tidemark.plans.votes import load_latest_votes
+    from tidemark.streaming.upserts import stream_latest_votes
+    out = stream_latest_votes(spark, small_root, state_dir=str(tmp_path / "v"))
+    batch = load_latest_votes(spark, small_root)
+    assert out.count() == batch.count() and out.exceptAll(batch).count() == 0
+
+
+def test_title_counts_stream_equals_batch(spark, small_root, tmp_path):
+    from tidemark.functions.text import title_of
+    from tidemark.streaming.aggregates import stream_title_counts
+    out = stream_title_counts(spark, small_root, state_dir=str(tmp_path / "t"))
+    raw = spark.read.parquet(os.path.join(small_root, "manifest_train.parquet")) \
+        .dropDuplicates(["passenger_id", "recorded_at"])
+    batch = raw.groupBy(title_of("name").alias("title")).agg(F.count(F.lit(1)).alias("records"))
+    assert out.count() == batch.count() and out.exceptAll(batch).count() == 0

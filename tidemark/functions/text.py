@@ -141,7 +141,8 @@ def match_key(name: str | Column) -> Column:
 def cross_key(left: str | Column, right: str | Column, sep: str = "_") -> Column:
     """``<left><sep><right>`` with booleans spelled True/False; any NULL part gives NULL."""
     def text(c: Column) -> Column:
-        return c.cast("string")
+        s = c.cast("string")
+        return F.when(s == "true", F.lit("True")).when(s == "false", F.lit("False")).otherwise(s)
     return F.concat(text(col_of(left)), F.lit(sep), text(col_of(right)))
 
 

@@ -138,3 +138,18 @@ SELECT list_extract({[n for n in CROSSED_NAMES]}, position) AS feature,
             THEN (ssb / (g - 1)) / (ssw / (n - g)) END AS f_score,
        coalesce(lo < hi AND g >= 2 AND n > g AND ssw = 0 AND ssb > 0, false) AS separable
 FROM per"""
+
+# Naive Bayes parameters: priors, class means and population variances widened
+# by 1e-9 times the largest feature variance over all rows.
+GAUSSIAN_NAIVE_BAYES_FIT_SQL = f"""{TRAIN_BASE}, {FEATURES_CTE}, rows AS (
+  SELECT {BASE_ARRAY} AS features, CAST(survived AS DOUBLE) AS label FROM feats
+), long AS (
+  SELECT label, generate_subscripts(features, 1) AS position, unnest(features) AS x FROM rows
+), overall AS (
+  SELECT max(v) AS max_var FROM (SELECT var_pop(x) AS v FROM long GROUP BY position)
+), per AS (
+  SELECT label, position, count(*) AS n, avg(x) AS m, var_pop(x) AS v FROM long GROUP BY label, position
+)
+SELECT label, list_extract({["Sex", "SibSp", "Parch"] + BASE_LIST[3:]}, position) AS feature,
+       n / (SELECT count(*) FROM rows) AS prior, m AS mean, v + 1e-9 * max_var AS variance
+FROM per, overall"""
