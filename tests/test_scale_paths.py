@@ -68,3 +68,23 @@ def test_imputer_with_many_groups_joins_the_same_means(spark):
             assert filled and abs(y - means[i % 200]) < 1e-9
         else:
             assert not filled and y == float(i)
+
+
+def test_exact_quantiles_with_buckets_match_numpy(spark):
+    from tidemark.operators import profiling
+    rng = np.random.RandomState(8)
+    vals = rng.normal(size=3001)
+    df = spark.createDataFrame([(float(v), float(v) * 2) for v in vals], "a double, b double")
+    original = profiling.add_ordinal
+
+    def small_buckets(*args, **kwargs):
+        kwargs["rows_per_bucket"] = 200
+        return original(*args, **kwargs)
+
+    profiling.add_ordinal = small_buckets
+    try:
+        got = profiling.exact_quantiles(df, ["a", "b"])
+    finally:
+        profiling.add_ordinal = original
+    for col, data in (("a", vals), ("b", vals * 2)):
+        assert np.allclose(got[col], np.quantile(data, [0.25, 0.5, 0.75]), rtol=0, atol=1e-12)

@@ -4,6 +4,7 @@ results are turned into rows with ``inline`` instead of one job per column."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,52 @@ def profile(df: DataFrame) -> DataFrame:
     return totals.select(F.inline(F.array(*items)))
 
 
+def exact_quantiles(df: DataFrame, cols: Sequence[str],
+                    probs: Sequence[float] = (0.25, 0.5, 0.75)) -> dict:
+    """Exact quantiles by linear interpolation between the order statistics at
+    position q * (n - 1), counted from 0; NULL and NaN are skipped.
+
+    Values of all columns are ranked in one distributed pass (range buckets,
+    no single-task sort and no per-value hash map), and only the at most
+    ``2 * len(probs)`` order statistics per column reach the driver. Returns
+    ``{column: [value per prob]}`` (None for an empty column)."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                               nan_to_null(F.col(c).cast("double")).alias("v")) for c in cols])
+    long = df.select(F.inline(pairs)).where(F.col("v").isNotNull())
+    sizes = {r["column_name"]: r["n"] for r in
+             long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    wanted = {}
+    for c, n in sizes.items():
+        positions = set()
+        for q in probs:
+            pos = q * (n - 1)
+            positions.update({math.floor(pos), math.ceil(pos)})
+        wanted[c] = sorted(positions)
+    if not wanted:
+        return {c: [None] * len(probs) for c in cols}
+    ranked = add_ordinal(long, [F.col("v")], F.col("v"), partition_cols=["column_name"],
+                         out_col="rank", rows=sum(sizes.values()))
+    cond = F.lit(False)
+    for c, ranks in wanted.items():
+        cond = cond | ((F.col("column_name") == c) & F.col("rank").isin(ranks))
+    picked = {(r["column_name"], r["rank"]): r["v"]
+              for r in ranked.where(cond).select("column_name", "rank", "v").collect()}
+    out = {}
+    for c in cols:
+        n = sizes.get(c, 0)
+        if not n:
+            out[c] = [None] * len(probs)
+            continue
+        vals = []
+        for q in probs:
+            pos = q * (n - 1)
+            lo, hi = math.floor(pos), math.ceil(pos)
+            a, b = picked[(c, lo)], picked[(c, hi)]
+            vals.append(a + (b - a) * (pos - lo))
+        out[c] = vals
+    return out
+
+
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, exact linearly interpolated quartiles and max
     per column; NULL and NaN are skipped. All statistics are doubles."""
@@ -43,14 +90,17 @@ def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         v = nan_to_null(F.col(c).cast("double"))
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"),
                  F.stddev_samp(v).alias(f"std{i}"), F.min(v).alias(f"min{i}"),
-                 F.percentile(v, [0.25, 0.5, 0.75]).alias(f"q{i}"), F.max(v).alias(f"max{i}")]
+                 F.max(v).alias(f"max{i}")]
     wide = df.agg(*aggs)
-    items = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
-                      F.col(f"mean{i}").alias("mean"), F.col(f"std{i}").alias("std"),
-                      F.col(f"min{i}").alias("min"), F.col(f"q{i}")[0].alias("p25"),
-                      F.col(f"q{i}")[1].alias("p50"), F.col(f"q{i}")[2].alias("p75"),
-                      F.col(f"max{i}").alias("max"))
-             for i, c in enumerate(cols)]
+    quartiles = exact_quantiles(df, cols)
+    items = []
+    for i, c in enumerate(cols):
+        q = [F.lit(v).cast("double") for v in quartiles[c]]
+        items.append(F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("count"),
+                              F.col(f"mean{i}").alias("mean"), F.col(f"std{i}").alias("std"),
+                              F.col(f"min{i}").alias("min"), q[0].alias("p25"),
+                              q[1].alias("p50"), q[2].alias("p75"),
+                              F.col(f"max{i}").alias("max")))
     return wide.select(F.inline(F.array(*items)))
 
 
