@@ -150,12 +150,12 @@ class ExponentialBoostModel:
         import json
         import os
         for i, tree in enumerate(self.trees):
-            tree.write().overwrite().save(os.path.join(path, f"tree_{i:05d}"))
+            tree.write().save(os.path.join(path, f"tree_{i:05d}"))
         spark_json = {"f0": self.f0, "rate": self.rate, "trees": len(self.trees), "losses": self.losses}
         from pyspark.sql import SparkSession
         spark = SparkSession.getActiveSession()
         spark.createDataFrame([(json.dumps(spark_json),)], "meta string") \
-            .coalesce(1).write.mode("overwrite").text(os.path.join(path, "meta"))
+            .coalesce(1).write.mode("errorifexists").text(os.path.join(path, "meta"))
 
     @staticmethod
     def load(path: str) -> "ExponentialBoostModel":
@@ -202,3 +202,13 @@ def boosting_exponential(df: DataFrame, p: dict, seed: int, features: str = "vec
             .checkpoint(eager=True)
     losses.append(work.select(F.exp(-y * F.col("__F")).alias("l")).agg(F.avg("l")).first()[0])
     return ExponentialBoostModel(f0, rate, trees, losses)
+
+
+def save_model(model, path: str) -> None:
+    """Save any fitted model of this package or of MLlib to a new folder."""
+    if isinstance(model, ExponentialBoostModel):
+        model.save(path)
+    elif hasattr(model, "write"):
+        model.write().save(path)
+    else:
+        model.save(path)

@@ -23,7 +23,7 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
 def write_parsed(parsed: DataFrame, out_dir: str) -> DataFrame:
     """Write valid rows and quarantined lines to their own tables; return both
     read back as one table."""
-    parsed.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    parsed.write.mode("errorifexists").partitionBy("status").parquet(out_dir)
     spark = parsed.sparkSession
     return spark.read.parquet(out_dir).select(*parsed.columns)
 

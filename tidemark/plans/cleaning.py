@@ -16,7 +16,8 @@ from tidemark.operators.groups import group_count, peer_count
 from tidemark.operators.ordinal import add_ordinal
 from tidemark.plans import manifest as M
 from tidemark.session import work_path
-from tidemark.sources.tables import materialize, read_parquet_table
+from tidemark.sources.tables import materialize
+from tidemark.streaming.snapshots import SnapshotTable
 
 TRAIN = "manifest_train"
 SCORE = "manifest_score"
@@ -30,10 +31,18 @@ def current_score(spark: SparkSession, root: str) -> DataFrame:
     return M.load_current(spark, root, SCORE)
 
 
+def publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Commit ``df`` as the new version of the work table ``name`` (readers of
+    the table see it from now on) and return it as stored."""
+    table = SnapshotTable(spark, work_path(spark, "tables", name))
+    table.commit(df, table.next_version())
+    return table.read()
+
+
 def current_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Latest record per passenger, written to the work folder (replacing the
-    previous version) and returned from there."""
-    return materialize(current_train(spark, root), work_path(spark, "tables", "current_manifest"))
+    """Latest record per passenger, committed as the new version of the
+    current table and returned from there."""
+    return publish(spark, current_train(spark, root), "current_manifest")
 
 
 def preview_first_rows(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
@@ -131,7 +140,7 @@ def clean_training_manifest(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned labelled table, written to the work folder and read back."""
     train = materialize(current_train(spark, root), work_path(spark, "current_train", fresh=True))
     _, cleaned = M.clean_training(train)
-    return materialize(cleaned, work_path(spark, "tables", "cleaned_manifest"))
+    return publish(spark, cleaned, "cleaned_manifest")
 
 
 def prepare_scoring_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -140,4 +149,4 @@ def prepare_scoring_manifest(spark: SparkSession, root: str) -> DataFrame:
     score = current_score(spark, root)
     model = M.cleaning_pipeline().fit(train)
     prepared = M.prepare_scoring(score, train, model)
-    return materialize(prepared, work_path(spark, "tables", "prepared_scoring_manifest"))
+    return publish(spark, prepared, "prepared_scoring_manifest")

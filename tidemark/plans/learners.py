@@ -82,10 +82,10 @@ def bayes_sweep(folded: DataFrame, ks=BAYES_KS) -> list[dict]:
     width = len(Fe.BASE_FEATURES)
     moments = fold_class_moments(folded, "features", "label", "fold", width)
     counts = bayes.sweep_counts(folded, moments, ks, "features", "label", "fold")
-    return _sweep_rows(counts, ks, moments.folds)
+    return sweep_rows(counts, ks, moments.folds)
 
 
-def _sweep_rows(counts: dict, ks, folds) -> list[dict]:
+def sweep_rows(counts: dict, ks, folds) -> list[dict]:
     rows = []
     for k in ks:
         accs = [c / n for (n, c) in (counts[(k, f)] for f in folds) if n]
@@ -101,7 +101,7 @@ def _sweep_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
 def _record(spark: SparkSession, name: str, trials: DataFrame, model) -> None:
     """Write a sweep's trials and its refitted model to the work folder."""
     base = work_path(spark, "sweeps", name, fresh=True)
-    trials.write.mode("overwrite").parquet(base + "/trials")
+    trials.write.mode("errorifexists").parquet(base + "/trials")
     model.save(base + "/model")
 
 
@@ -148,7 +148,7 @@ def logistic_k_sweep(spark: SparkSession, root: str) -> DataFrame:
     rows_all = feature_rows(spark, root, crossed=True)
     folded = training_folds(rows_all)
     res = logistic_sweep(folded, LOGIT_KS)
-    rows = _sweep_rows(res["counts"], LOGIT_KS, res["folds"])
+    rows = sweep_rows(res["counts"], LOGIT_KS, res["folds"])
     k = next(r["k"] for r in rows if r["chosen"])
     part = rows_all.where(~F.col("in_holdout"))
     positions = top_k(pool(fold_class_moments(part, "features", "label", None,

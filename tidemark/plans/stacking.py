@@ -55,7 +55,7 @@ def meta_learner_stepwise_search(spark: SparkSession, root: str) -> DataFrame:
     holdout = materialize(holdout.drop("vec"), work_path(spark, "meta_rows", fresh=True)) \
         .withColumn("vec", array_to_vector("features"))
     _, trials = meta_search(holdout)
-    return Tr._trials_frame(spark, trials)
+    return Tr.trials_frame(spark, trials)
 
 
 def stack_given_votes(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +93,7 @@ def stacked_survival_submission(spark: SparkSession, root: str, out_dir: str | N
     holdout = materialize(holdout.drop("vec"), os.path.join(out_dir, "meta_rows")) \
         .withColumn("vec", array_to_vector("features"))
     params, trials = meta_search(holdout)
-    Tr._trials_frame(spark, trials).write.mode("overwrite").parquet(os.path.join(out_dir, "meta_trials"))
+    Tr.trials_frame(spark, trials).write.mode("errorifexists").parquet(os.path.join(out_dir, "meta_trials"))
     model = Tr.fit_boosting(holdout, params, MODEL_SEED)
     scoring = wide.where(F.col("split") == "scoring")
     sub = model.transform(scoring).select(M.KEY, F.col("prediction").cast("int").alias("survived"))

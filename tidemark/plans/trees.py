@@ -55,7 +55,7 @@ def forest_scorer(train: DataFrame, seed: int = MODEL_SEED):
     return score
 
 
-def _trials_frame(spark: SparkSession, trials: list[dict]) -> DataFrame:
+def trials_frame(spark: SparkSession, trials: list[dict]) -> DataFrame:
     return spark.createDataFrame(
         [(t["stage"], t["candidate"], t["param"], t["value"], t["score"], t["chosen"]) for t in trials],
         "stage int, candidate int, param string, value string, score double, chosen boolean")
@@ -71,14 +71,14 @@ def forest_stepwise_search(spark: SparkSession, root: str) -> DataFrame:
     train, _ = split_rows(spark, root)
     params, trials = forest_search(train)
     model = Tm.forest(params, MODEL_SEED).fit(train)
-    model.write().overwrite().save(work_path(spark, "models", "forest_search", fresh=True))
-    return _trials_frame(spark, trials)
+    Tm.save_model(model, work_path(spark, "models", "forest_search", fresh=True))
+    return trials_frame(spark, trials)
 
 
 def random_forest_fit(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
     train, holdout = split_rows(spark, root)
     model = Tm.forest({**FOREST_BASE, **(params or {})}, MODEL_SEED).fit(train)
-    model.write().overwrite().save(work_path(spark, "models", "random_forest", fresh=True))
+    Tm.save_model(model, work_path(spark, "models", "random_forest", fresh=True))
     p1 = vector_to_array(F.col("probability"))[1]
     return model.transform(holdout).select(M.KEY, p1.alias("probability"),
                                            (p1 > 0.5).cast("int").alias("prediction"))
@@ -128,9 +128,8 @@ def boosting_stepwise_search(spark: SparkSession, root: str) -> DataFrame:
     train, _ = split_rows(spark, root)
     params, trials = boosting_search(train)
     model = fit_boosting(train, params)
-    path = work_path(spark, "models", "boosting_search", fresh=True)
-    model.save(path) if isinstance(model, Tm.ExponentialBoostModel) else model.write().overwrite().save(path)
-    return _trials_frame(spark, trials)
+    Tm.save_model(model, work_path(spark, "models", "boosting_search", fresh=True))
+    return trials_frame(spark, trials)
 
 
 def boosted_trees_deviance(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:

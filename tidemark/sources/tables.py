@@ -35,10 +35,11 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str | None =
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Write CSV with a header, overwriting. Fields with commas or quotes are
-    quoted with inner quotes doubled; NULL is an empty field and an empty string
-    is written quoted, so the two stay apart on reading back."""
-    (df.write.mode("overwrite").option("header", True).option("quote", '"')
+    """Write CSV with a header into a new folder. Fields with commas or quotes
+    are quoted with inner quotes doubled; NULL is an empty field and an empty
+    string is written quoted, so the two stay apart on reading back. An
+    existing folder is never replaced: write each version to a new path."""
+    (df.write.mode("errorifexists").option("header", True).option("quote", '"')
        .option("escape", '"').option("emptyValue", '""').option("nullValue", None)
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
@@ -62,10 +63,10 @@ def write_predictions(df: DataFrame, key: str, col: str, name: str, path: str) -
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet, overwriting, and read it back.
+    """Write ``df`` as Parquet to a new folder and read it back.
 
     Used where several passes read the same intermediate result: the shuffle
     behind it runs once, later passes read only the columns they need, and the
     lineage is cut so a lost executor does not recompute the whole chain."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -1,19 +1,20 @@
 """Arrival files: load each file exactly once, and score arriving passengers.
 
 ``ingest_files_once`` commits whole files: a batch of pending files is parsed
-and written under its own batch folder (valid and quarantined lines in
-separate ``status=`` tables), and only then are its file names appended to
-the commit log. A restart lists files again, skips committed ones and
-rewrites any batch folder that was never committed, so every file lands
-exactly once however often the job stops.
+and written to a new folder (valid and quarantined lines in separate
+``status=`` tables), and only then are its file names and folder appended to
+the commit log. A restart lists files again and skips committed ones; a
+folder whose batch never committed is simply not read, so every file lands
+exactly once however often the job stops. Nothing is deleted or overwritten.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.plans import features as Fe
@@ -21,18 +22,13 @@ from tidemark.plans import manifest as M
 from tidemark.plans.arrivals import read_lines
 from tidemark.session import work_path
 from tidemark.sources.arrivals import ARRIVAL_FIELDS, ARRIVAL_LINES_SCHEMA, PARSED_COLUMNS, parse_lines
-from tidemark.streaming.snapshots import stream_source
+from tidemark.streaming.snapshots import new_folder, read_log, stream_source
 
 FILES_PER_BATCH = 50
 
 
 def _committed(spark: SparkSession, log: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(log)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    return read_log(spark, log)
 
 
 def ingest_files_once(spark: SparkSession, lines: DataFrame, state_dir: str,
@@ -54,16 +50,18 @@ def ingest_files_once(spark: SparkSession, lines: DataFrame, state_dir: str,
         chunk = pending[i:i + files_per_batch]
         batch_id = next_batch + i // files_per_batch
         parsed = parse_lines(lines.where(F.col("file_name").isin(chunk)))
-        parsed.write.mode("overwrite").partitionBy("status").parquet(
-            os.path.join(batches, f"batch={batch_id}"))
-        spark.createDataFrame([(f, batch_id) for f in chunk], "file_name string, batch bigint") \
+        attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+        parsed.write.mode("errorifexists").partitionBy("status").parquet(
+            os.path.join(batches, f"attempt={attempt}"))
+        spark.createDataFrame([(f, batch_id, attempt) for f in chunk],
+                              "file_name string, batch bigint, attempt string") \
             .write.mode("append").parquet(log)
     done = _committed(spark, log)
     if done is None:
         return spark.createDataFrame([], parse_lines(lines.limit(0)).schema)
-    table = spark.read.parquet(batches)
-    return (table.join(F.broadcast(done.select("batch").distinct()), "batch", "left_semi")
-                 .select(*PARSED_COLUMNS))
+    committed = done.select("attempt").distinct()
+    table = spark.read.parquet(batches).withColumn("attempt", F.col("attempt").cast("string"))
+    return table.join(committed, "attempt", "left_semi").select(*PARSED_COLUMNS)
 
 
 def ingest_arrival_files_once(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
@@ -78,6 +76,7 @@ def score_arrivals(spark: SparkSession, root: str, cleaning: PipelineModel, trai
     and label them with ``model``. Each batch's labels are written under its
     own folder, overwritten on replay."""
     sink = os.path.join(state_dir, "labels")
+    log = os.path.join(state_dir, "_labelled_batches")
     stream = spark.readStream.schema(ARRIVAL_LINES_SCHEMA).parquet(source or stream_source(root, "arrival_lines"))
 
     def label(batch: DataFrame, batch_id: int) -> None:
@@ -87,13 +86,22 @@ def score_arrivals(spark: SparkSession, root: str, cleaning: PipelineModel, trai
         rows = Fe.assembled(prepared, scaler, Fe.BASE_FEATURES, with_label=False)
         scored = model.transform(rows).select(M.KEY, F.col("prediction").cast("int").alias("prediction"))
         out = passengers.select("file_name", "line_no", M.KEY).join(scored, M.KEY, "inner")
-        out.write.mode("overwrite").parquet(os.path.join(sink, f"batch={batch_id}"))
+        folder = new_folder(sink, f"batch{batch_id}")
+        out.write.mode("errorifexists").parquet(folder)
+        spark.createDataFrame([(int(batch_id), folder)], "batch bigint, folder string") \
+            .withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(log)
 
     query = (stream.writeStream.foreachBatch(label)
              .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(sink).select("file_name", "line_no", M.KEY, "prediction")
+    done = read_log(spark, log)
+    if done is None:
+        return spark.createDataFrame([], "file_name string, line_no bigint, passenger_id bigint, prediction int")
+    latest = done.withColumn("__r", F.row_number().over(
+        Window.partitionBy("batch").orderBy(F.desc("committed_at")))).where("__r = 1")
+    folders = [r["folder"] for r in latest.select("folder").collect()]
+    return spark.read.parquet(*folders).select("file_name", "line_no", M.KEY, "prediction")
 
 
 def stream_score_arrivals(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
@@ -104,13 +112,13 @@ def stream_score_arrivals(spark: SparkSession, root: str, state_dir: str | None
     from tidemark.sources.tables import materialize
 
     state_dir = state_dir or work_path(spark, "streams", "score_arrivals", fresh=True)
-    job_dir = os.path.join(state_dir, "job")
+    job_dir = new_folder(state_dir, "job")
     run_base_job(spark, root, "nb", out_dir=job_dir)
-    train = materialize(M.load_current(spark, root, "manifest_train"), os.path.join(state_dir, "train"))
-    cleaning = M.cleaning_pipeline().fit(train)
-    cleaning.write().overwrite().save(os.path.join(state_dir, "cleaning"))
-    _, cleaned = M.clean_training(train, PipelineModel.load(os.path.join(state_dir, "cleaning")))
+    train = materialize(M.load_current(spark, root, "manifest_train"), new_folder(state_dir, "train"))
+    cleaning_dir = new_folder(state_dir, "cleaning")
+    M.cleaning_pipeline().fit(train).write().save(cleaning_dir)
+    cleaning = PipelineModel.load(cleaning_dir)
+    _, cleaned = M.clean_training(train, cleaning)
     scaler = Fe.zscore_model(cleaned)
     model = GaussianBayesModel.load(os.path.join(job_dir, "model"))
-    return score_arrivals(spark, root, PipelineModel.load(os.path.join(state_dir, "cleaning")),
-                          train, scaler, model, state_dir)
+    return score_arrivals(spark, root, cleaning, train, scaler, model, state_dir)
