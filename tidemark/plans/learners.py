@@ -28,6 +28,7 @@ LOGIT_KS = list(range(10, 29))
 SVM_KS = list(range(10, 43))
 SVM_CS = [0.1, 0.2, 0.3, 0.4, 0.5]
 SVM_K, SVM_C = 22, 0.5
+SWEEP_TOL = 1e-8
 
 
 def feature_rows(spark: SparkSession, root: str, crossed: bool) -> DataFrame:
@@ -136,7 +137,9 @@ def logistic_sweep(folded: DataFrame, ks, C: float = 1.0) -> dict:
     moments = fold_class_moments(folded, "features", "label", "fold", width)
     specs = [logistic.Spec(f, top_k(pool(moments, exclude=f), k), C)
              for k in ks for f in moments.folds]
-    thetas = logistic.fit_batch(folded, specs, fold_col="fold")
+    # Fold models only need their held-out labels: a looser tolerance stops
+    # Newton a few passes earlier without changing any prediction in practice.
+    thetas = logistic.fit_batch(folded, specs, fold_col="fold", tol=SWEEP_TOL)
     acc = logistic.batch_accuracy(folded, specs, thetas, "features", "label", "fold")
     counts = {(k, s.fold): a for s, a, k in zip(specs, acc, [k for k in ks for _ in moments.folds])}
     return {"counts": counts, "folds": moments.folds}
