@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.splits import seeded_hash
+from tidemark.session import ensure_checkpoint_dir
 from tidemark.tuning.parallel import parallel_map
 
 UNLIMITED_DEPTH = 30          # MLlib's deepest tree
@@ -186,6 +187,7 @@ def boosting_exponential(df: DataFrame, p: dict, seed: int, features: str = "vec
     stats = df.agg(F.avg(label).alias("m")).first()
     pos = min(max(stats["m"], 1e-12), 1 - 1e-12)
     f0 = 0.5 * math.log(pos / (1 - pos))
+    ensure_checkpoint_dir(df.sparkSession)
     work = df.select(features, label, F.lit(f0).alias("__F")).checkpoint(eager=True)
     trees, losses = [], []
     for r in range(rounds):

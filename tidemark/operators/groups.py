@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import ensure_checkpoint_dir
+
 DEFAULT_MAX_HOT = 1000
 MIN_HOT_ROWS = 10_000
 
@@ -42,6 +44,7 @@ def attach_by_key(df: DataFrame, stats: DataFrame, keys: Sequence[str], weight_c
     ``max(total / max_hot, min_hot_rows)`` rows go through a broadcast hash join;
     the rest take an ordinary shuffle join that no longer has a dominant key.
     """
+    ensure_checkpoint_dir(stats.sparkSession)
     stats = stats.checkpoint(eager=True)
     total = stats.agg(F.sum(weight_col)).first()[0] or 0
     threshold = max(math.ceil(total / max_hot), min_hot_rows)
