@@ -25,6 +25,7 @@ from tidemark.session import ensure_checkpoint_dir
 from tidemark.tuning.parallel import parallel_map
 
 UNLIMITED_DEPTH = 30          # MLlib's deepest tree
+CHECKPOINT_EVERY = 5          # boosting rounds between checkpoints of the score
 MAX_WEIGHT_FRACTION = 0.4999  # MLlib requires a fraction below one half
 # Cumulative Poisson(1) probabilities P(X <= k), k = 0..9, for bootstrap counts.
 POISSON1_CDF = [math.exp(-1.0) * sum(1.0 / math.factorial(j) for j in range(k + 1)) for k in range(10)]
@@ -178,7 +179,8 @@ def boosting_exponential(df: DataFrame, p: dict, seed: int, features: str = "vec
     weights exp(-yF); a leaf's value is then sum(w y) / sum(w), the Newton step
     of the exponential loss in that leaf, which can only lower the loss, and the
     tree is added with shrinkage ``rate``. The score column is checkpointed
-    every round, so the lineage stays one round long."""
+    every ``CHECKPOINT_EVERY`` rounds, so the lineage never grows beyond that
+    many tree evaluations and a lost executor recomputes only those."""
     rounds = int(p.get("trees", 100))
     rate = float(p.get("rate", 0.1))
     subsample = float(p.get("subsample", 1.0))
@@ -200,8 +202,9 @@ def boosting_exponential(df: DataFrame, p: dict, seed: int, features: str = "vec
                                      seed=seed + r, maxBins=64, **limits).fit(fit_rows)
         trees.append(tree)
         step = tree.setPredictionCol("__step").transform(work)
-        work = step.select(features, label, (F.col("__F") + rate * F.col("__step")).alias("__F")) \
-            .checkpoint(eager=True)
+        work = step.select(features, label, (F.col("__F") + rate * F.col("__step")).alias("__F"))
+        if (r + 1) % CHECKPOINT_EVERY == 0:
+            work = work.checkpoint(eager=True)
     losses.append(work.select(F.exp(-y * F.col("__F")).alias("l")).agg(F.avg("l")).first()[0])
     return ExponentialBoostModel(f0, rate, trees, losses)
 
