@@ -83,4 +83,4 @@ def test_validation_matches_pandas_rules(spark, small_root):
     counts = got["rule"].value_counts()
     assert counts.get("sex_domain", 0) == sex_bad
     assert counts.get("pclass_domain", 0) == pclass_bad
-    assert counts.get("embarked_domain", 0) == port_bad
+    assert counts.get("port_domain", 0) == port_bad

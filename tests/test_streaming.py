@@ -84,5 +84,6 @@ def test_title_counts_stream_equals_batch(spark, small_root, tmp_path):
     out = stream_title_counts(spark, small_root, state_dir=str(tmp_path / "t"))
     raw = spark.read.parquet(os.path.join(small_root, "manifest_train.parquet")) \
         .dropDuplicates(["passenger_id", "recorded_at"])
-    batch = raw.groupBy(title_of("name").alias("title")).agg(F.count(F.lit(1)).alias("records"))
+    batch = (raw.groupBy(title_of("name").alias("title")).agg(F.count(F.lit(1)).alias("records"))
+             .where("title is not null"))
     assert out.count() == batch.count() and out.exceptAll(batch).count() == 0

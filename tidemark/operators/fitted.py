@@ -6,8 +6,8 @@ Each is a ``pyspark.ml`` Estimator whose fitted Model holds only bounded state
 persists with ``save``/``load`` and transforms without a shuffle: column
 expressions, or a broadcast of the capped state when it has many groups. The
 state is gathered by one aggregate; a hard cap on its size keeps the driver
-safe, and above the cap the model keeps the statistics as a DataFrame and
-joins instead.
+safe, and above the cap the model keeps the statistics as a DataFrame, joins
+instead, and saves them as a Parquet table beside its parameters.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import (DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable,
+                             DefaultParamsWriter)
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import nan_to_null
@@ -27,6 +28,43 @@ DEFAULT_MAX_GROUPS = 4096
 CASE_GROUPS = 64
 
 
+class _TableWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        if self.instance._table is not None:
+            self.instance._table.write.parquet(f"{path}/table")
+
+
+class _TableReader(DefaultParamsReader):
+    def load(self, path: str):
+        model = super().load(path)
+        if model.getOrDefault(model.hasTable):
+            model._table = SparkSession.active().read.parquet(f"{path}/table")
+        return model
+
+
+class _WithTable(DefaultParamsReadable, DefaultParamsWritable, Params):
+    """A fitted model whose statistics may be too many for a parameter."""
+
+    hasTable = Param(Params._dummy(), "hasTable", "whether the statistics are a table", TypeConverters.toBoolean)
+
+    def __init__(self):
+        super().__init__()
+        self._table = None
+        self._setDefault(hasTable=False)
+
+    def _keep_table(self, table: DataFrame) -> None:
+        self._table = table
+        self._set(hasTable=True)
+
+    def write(self) -> DefaultParamsWriter:
+        return _TableWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _TableReader(cls)
+
+
 def _eq(col: str, value) -> Column:
     return F.col(col) == F.lit(value)
 
@@ -83,17 +121,16 @@ class GroupMeanImputer(Estimator, _ImputerParams, DefaultParamsReadable, Default
         if len(rows) <= cap:
             model._set(means=[[*r[:-1], float(r[-1])] for r in rows])
         else:
-            model._stats = stats
+            model._keep_table(stats)
         return model
 
 
-class GroupMeanImputerModel(Model, _ImputerParams, DefaultParamsReadable, DefaultParamsWritable):
+class GroupMeanImputerModel(_WithTable, Model, _ImputerParams):
     means = Param(Params._dummy(), "means", "group key values followed by the mean",
                   TypeConverters.identity)
 
     def __init__(self):
         super().__init__()
-        self._stats = None
         self._setDefault(means=[])
 
     def _transform(self, df: DataFrame) -> DataFrame:
@@ -103,9 +140,9 @@ class GroupMeanImputerModel(Model, _ImputerParams, DefaultParamsReadable, Defaul
         flag = self.getOrDefault(self.filledCol)
         value = nan_to_null(src)
         means = self.getOrDefault(self.means)
-        joined = self._stats is not None or len(means) > CASE_GROUPS
-        if self._stats is not None:
-            df = df.join(self._stats, keys, "left")
+        joined = self._table is not None or len(means) > CASE_GROUPS
+        if self._table is not None:
+            df = df.join(self._table, keys, "left")
             mean = F.col("__mean")
         elif joined:
             schema = df.select(*keys).schema.add("__mean", "double")
@@ -155,27 +192,26 @@ class RareLevelGrouper(Estimator, _RareParams, DefaultParamsReadable, DefaultPar
         if len(rows) <= cap:
             model._set(levels=sorted(r[0] for r in rows))
         else:
-            model._kept = kept
+            model._keep_table(kept)
         return model
 
 
-class RareLevelGrouperModel(Model, _RareParams, DefaultParamsReadable, DefaultParamsWritable):
+class RareLevelGrouperModel(_WithTable, Model, _RareParams):
     levels = Param(Params._dummy(), "levels", "levels kept as they are", TypeConverters.identity)
 
     def __init__(self):
         super().__init__()
-        self._kept = None
         self._setDefault(levels=[])
 
     def _transform(self, df: DataFrame) -> DataFrame:
         c = self.getOrDefault(self.inputCol)
         out = self.getOrDefault(self.outputCol) or c
         other = F.lit(self.getOrDefault(self.otherLabel))
-        if self._kept is None:
+        if self._table is None:
             known = F.col(c).isin(self.getOrDefault(self.levels))
             return df.withColumn(out, F.when(F.col(c).isNull(), F.lit(None))
                                  .when(known, F.col(c)).otherwise(other))
-        kept = self._kept.withColumn("__kept", F.lit(True))
+        kept = self._table.withColumn("__kept", F.lit(True))
         df = df.join(kept, c, "left")
         return (df.withColumn(out, F.when(F.col(c).isNull(), F.lit(None))
                               .when(F.col("__kept"), F.col(c)).otherwise(other))

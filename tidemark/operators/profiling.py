@@ -59,13 +59,16 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str],
         wanted[c] = sorted(positions)
     if not wanted:
         return {c: [None] * len(probs) for c in cols}
-    ranked = add_ordinal(long, [F.col("v")], F.col("v"), partition_cols=["column_name"],
-                         out_col="rank", rows=sum(sizes.values()))
+    # Equal values are counted first, so a frequent one is a single row.
+    counted = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    ranked = add_ordinal(counted, [F.col("v")], F.col("v"), partition_cols=["column_name"],
+                         out_col="first", weight="n")
     cond = F.lit(False)
     for c, ranks in wanted.items():
-        cond = cond | ((F.col("column_name") == c) & F.col("rank").isin(ranks))
-    picked = {(r["column_name"], r["rank"]): r["v"]
-              for r in ranked.where(cond).select("column_name", "rank", "v").collect()}
+        for r in ranks:
+            cond = cond | ((F.col("column_name") == c) & (F.col("first") <= r) & (F.col("first") + F.col("n") > r))
+    picked = {(row["column_name"], r): row["v"] for row in ranked.where(cond).collect()
+              for r in wanted[row["column_name"]] if row["first"] <= r < row["first"] + row["n"]}
     out = {}
     for c in cols:
         n = sizes.get(c, 0)

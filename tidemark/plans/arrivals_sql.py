@@ -1,7 +1,9 @@
 """Reference SQL (DuckDB dialect) for ``parse_arrival_lines``."""
 
-from tidemark.sources.arrivals import ARRIVAL_FIELDS, ARRIVAL_HEADER, DECIMAL, FIELD, INTEGER
+from tidemark.sources.arrivals import ARRIVAL_FIELDS, ARRIVAL_HEADER, DECIMAL, INTEGER
 
+# One CSV field; this dialect's engine has no possessive quantifiers and needs none.
+FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
 _WIDTH = len(ARRIVAL_FIELDS)
 _LINE = "^" + ",".join([FIELD] * _WIDTH) + "$"
 

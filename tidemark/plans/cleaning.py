@@ -82,11 +82,10 @@ def age_band(spark: SparkSession, root: str) -> DataFrame:
 
 def survival_rate_by_sex_class_band(spark: SparkSession, root: str) -> DataFrame:
     """Survival rate by sex, class and age band once missing ages are imputed
-    by sex-and-class means. NULL parts form their own groups."""
+    by sex-and-class means. Sex is grouped as spelled; NULL parts form their own groups."""
     df = _imputed(current_train(spark, root)).withColumn("age_band", T.cut("age"))
-    return (df.groupBy("sex_male", "pclass", "age_band")
+    return (df.groupBy("sex", "pclass", "age_band")
               .agg(F.count(F.lit(1)).alias("passengers"),
-                   F.sum("survived").cast("bigint").alias("survivors"),
                    F.avg("survived").alias("survival_rate")))
 
 

@@ -79,9 +79,8 @@ SELECT passenger_id, age_i AS age, {AGE_BAND_EXPR} AS age_band FROM imputed"""
 SURVIVAL_RATE_BY_SEX_CLASS_BAND_SQL = f"""WITH {CURRENT_TRAIN_CTE}, {IMPUTED_CTES}, banded AS (
   SELECT *, {AGE_BAND_EXPR} AS age_band FROM imputed
 )
-SELECT sex_male, pclass, age_band, count(*) AS passengers, CAST(sum(survived) AS BIGINT) AS survivors,
-       avg(survived) AS survival_rate
-FROM banded GROUP BY sex_male, pclass, age_band"""
+SELECT sex, pclass, age_band, count(*) AS passengers, avg(survived) AS survival_rate
+FROM banded GROUP BY sex, pclass, age_band"""
 
 TITLES_CTE = f"""raw AS (
   SELECT *, {RAW_TITLE_EXPR} AS raw_title FROM cur

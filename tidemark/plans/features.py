@@ -177,9 +177,7 @@ def anova_f_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_k_anova_features(spark: SparkSession, root: str, k: int = 22) -> DataFrame:
-    """The k crossed features with the largest F scores on the training part, in
-    their original order, with their score and rank."""
-    from tidemark.plans.splits import training_part
-    rows = training_part(assemble_crossed_features(spark, root))
-    ranked = rank_scores(anova_scores(rows, "features", "label", CROSSED_FEATURES))
-    return ranked.where(F.col("rank") <= k).select("feature", "position", "f_score", "rank")
+    """The k crossed features with the largest F scores over all labelled records,
+    in their original order, with their rank."""
+    ranked = rank_scores(anova_f_scores(spark, root))
+    return ranked.where(F.col("rank") <= k).select("feature", "position", "rank").orderBy("position")

@@ -222,7 +222,7 @@ def svm_grid_search(spark: SparkSession, root: str) -> DataFrame:
     folded = training_folds(rows_all)
     rows = svm_grid(folded)
     best = next(r for r in rows if r["chosen"])
-    out = spark.createDataFrame([(r["k"], r["C"], r["cv_accuracy"], r["chosen"]) for r in rows],
-                                "k int, C double, cv_accuracy double, chosen boolean")
+    out = spark.createDataFrame([(i, r["k"], r["C"], r["cv_accuracy"], r["chosen"]) for i, r in enumerate(rows, 1)],
+                                "position int, k int, c double, cv_accuracy double, chosen boolean")
     _record(spark, "kernel", out, kernel_fit(rows_all.where(~F.col("in_holdout")), best["k"], best["C"]))
     return out

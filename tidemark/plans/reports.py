@@ -3,7 +3,7 @@ frequencies, survival rates, approximate sketches and domain checks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import text as T
@@ -11,7 +11,8 @@ from tidemark.functions.text import nan_to_null
 from tidemark.operators.profiling import approx_quantiles, describe, profile, value_counts
 from tidemark.plans import manifest as M
 from tidemark.plans.cleaning import TRAIN, current_train
-from tidemark.sources.tables import read_parquet_table
+from tidemark.session import work_path
+from tidemark.sources.tables import materialize, read_parquet_table
 
 NUMERIC_COLUMNS = ["passenger_id", "pclass", "age", "sibsp", "parch", "fare", "survived"]
 CATEGORICAL_COLUMNS = ["pclass", "sex", "sibsp", "parch", "embarked", "survived"]
@@ -79,42 +80,37 @@ def survival_rate_by_title(spark: SparkSession, root: str) -> DataFrame:
     _, cleaned = M.clean_training(current_train(spark, root))
     return (cleaned.groupBy("title", "pclass")
                    .agg(F.count(F.lit(1)).alias("passengers"),
-                        F.sum("survived").cast("bigint").alias("survivors"),
                         F.avg("survived").alias("survival_rate")))
 
 
-# Domain rules of the raw passenger schema: (rule name, failing condition, value shown).
-def _rules():
-    age = F.col("age")
-    fare = F.col("fare")
-    return [
-        ("pclass_domain", F.col("pclass").isNull() | ~F.col("pclass").isin(1, 2, 3), F.col("pclass")),
-        ("sex_domain", F.col("sex").isNull() | ~F.col("sex").isin("male", "female"), F.col("sex")),
-        ("age_nan", F.isnan(age), age),
-        ("age_range", ~F.isnan(age) & ((age <= 0) | (age > 100)), age),
-        ("sibsp_range", (F.col("sibsp") < 0) | (F.col("sibsp") > 8), F.col("sibsp")),
-        ("parch_range", (F.col("parch") < 0) | (F.col("parch") > 9), F.col("parch")),
-        ("fare_missing", fare.isNull() | F.isnan(fare), fare),
-        ("fare_negative", fare < 0, fare),
-        ("embarked_domain", F.col("embarked").isNotNull() & ~F.col("embarked").isin("S", "C", "Q"),
-         F.col("embarked")),
-        ("survived_domain", ~F.col("survived").isin(0, 1), F.col("survived")),
-        ("name_format", ~F.col("name").rlike(T.TITLE_PATTERN), F.col("name")),
-        ("name_spacing", F.col("name").rlike(r"(^\s|\s$|\s\s)"), F.col("name")),
-        ("cabin_format", F.col("cabin").isNotNull() & ~F.col("cabin").rlike(r"^[A-Z][0-9]*( [A-Z][0-9]*)*$"),
-         F.col("cabin")),
-        ("loaded_before_recorded", F.col("loaded_at") < F.col("recorded_at"), F.col("loaded_at")),
-    ]
+def domain_rules() -> dict[str, Column]:
+    """Failing condition of each domain rule of the raw passenger schema. Missing
+    age, fare, cabin or port alone are not failures; case and spaces count."""
+    age, fare, port = F.col("age"), F.col("fare"), F.col("embarked")
+    outside = lambda name, *allowed: ~F.coalesce(F.col(name).isin(*allowed), F.lit(False))
+    return {
+        "pclass_domain": outside("pclass", 1, 2, 3),
+        "sex_domain": outside("sex", "male", "female"),
+        "age_value": F.isnan(age) | (age < 0) | (age > 120),
+        "fare_value": F.isnan(fare) | (fare < 0),
+        "port_domain": port.isNotNull() & outside("embarked", "S", "C", "Q"),
+        "label_domain": outside("survived", 0, 1),
+        "name_form": ~F.coalesce(F.col("name").rlike(r"(?s), .*\."), F.lit(False)),
+        "load_order": F.col("loaded_at") < F.col("recorded_at"),
+    }
+
+
+def with_broken_rules(rows: DataFrame) -> DataFrame:
+    """Add ``broken_rules``, the names of the rules that each row breaks."""
+    names = [F.when(broken, F.lit(name)) for name, broken in domain_rules().items()]
+    return rows.withColumn("broken_rules", F.array_compact(F.array(*names)))
 
 
 def validate_manifest_rows(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (labelled manifest row, broken rule): ``passenger_id,
-    recorded_at, loaded_at, rule, value``. Every row is checked, repeats included;
-    a row breaking no rule gives no output."""
-    df = raw_train(spark, root)
-    checks = F.array(*[F.struct(F.lit(name).alias("rule"),
-                                F.coalesce(cond, F.lit(False)).alias("failed"),
-                                value.cast("string").alias("value"))
-                       for name, cond, value in _rules()])
-    return (df.select(M.KEY, "recorded_at", "loaded_at", F.inline(checks))
-              .where(F.col("failed")).drop("failed"))
+    """One row per labelled manifest row and rule it breaks. Failing rows go to a
+    quarantine table with their rules, the others unchanged to a table of valid rows."""
+    checked = with_broken_rules(raw_train(spark, root))
+    failing = F.size("broken_rules") > 0
+    quarantine = materialize(checked.where(failing), work_path(spark, "manifest_quarantine", fresh=True))
+    materialize(checked.where(~failing).drop("broken_rules"), work_path(spark, "manifest_valid", fresh=True))
+    return quarantine.select(M.KEY, "recorded_at", F.explode("broken_rules").alias("rule"))

@@ -46,6 +46,5 @@ WHERE ticket IS NOT NULL GROUP BY ticket
 HAVING count(*) >= (SELECT count(*) FROM manifest_train) * 0.0075"""
 
 SURVIVAL_RATE_BY_TITLE_SQL = f"""WITH {CURRENT_TRAIN_CTE}, {CLEANED_TRAIN_CTE}
-SELECT title, pclass, count(*) AS passengers, CAST(sum(survived) AS BIGINT) AS survivors,
-       avg(survived) AS survival_rate
+SELECT title, pclass, count(*) AS passengers, avg(survived) AS survival_rate
 FROM cleaned GROUP BY title, pclass"""

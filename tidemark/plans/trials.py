@@ -28,10 +28,11 @@ def candidate_scores(trials: DataFrame) -> DataFrame:
     a candidate with no accuracy has a NULL score."""
     distinct_rows = trials.dropDuplicates(["run_id", "logged_at"])
     per_fold = (distinct_rows.groupBy(*CANDIDATE_KEYS, "param", "value", "fold")
-                             .agg(F.avg("accuracy").alias("fold_acc")))
+                             .agg(F.avg("accuracy").alias("fold_acc"),
+                                  F.count_if(F.col("accuracy").isNull()).alias("fold_failed")))
     return (per_fold.groupBy(*CANDIDATE_KEYS)
                     .agg(F.first("param").alias("param"), F.first("value").alias("value"),
-                         F.count("fold_acc").alias("folds"), F.avg("fold_acc").alias("score")))
+                         F.count("fold_acc").alias("folds"), F.sum("fold_failed").alias("failed"), F.avg("fold_acc").alias("score")))
 
 
 def _last_best(learner: Column, stage: Column) -> Column:
@@ -86,8 +87,9 @@ def stepwise_choice_from_trials(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trial_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    """Every logged candidate with its score, number of scored folds and rank
-    within its stage (1 = the stage winner under the tie rule; NULL if unscored)."""
-    ranked = ranked_candidates(candidate_scores(read_parquet_table(spark, root, TRIALS)))
-    return ranked.select(*CANDIDATE_KEYS, "param", "value", F.col("folds").cast("bigint"),
-                         "score", "rank")
+    """Every logged candidate with its scored folds, failed fits, score and rank within
+    its stage. Equal scores share a rank; a candidate without a score has none."""
+    scores = candidate_scores(read_parquet_table(spark, root, TRIALS))
+    place = F.rank().over(Window.partitionBy(*STAGE_KEYS).orderBy(F.desc_nulls_last(F.round("score", 12))))
+    return scores.select(*CANDIDATE_KEYS, "param", "value", "folds", "failed", "score",
+                         F.when(F.col("score").isNotNull(), place).cast("int").alias("rank"))

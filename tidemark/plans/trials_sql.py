@@ -3,11 +3,12 @@
 CANDIDATES_CTE = """dedup AS (
   SELECT DISTINCT ON (run_id, logged_at) * FROM tuning_trials
 ), per_fold AS (
-  SELECT run_id, learner, stage, candidate, param, value, fold, avg(accuracy) AS fold_acc
+  SELECT run_id, learner, stage, candidate, param, value, fold, avg(accuracy) AS fold_acc,
+         count(*) FILTER (WHERE accuracy IS NULL) AS fold_failed
   FROM dedup GROUP BY run_id, learner, stage, candidate, param, value, fold
 ), scores AS (
   SELECT run_id, learner, stage, candidate, any_value(param) AS param, any_value(value) AS value,
-         count(fold_acc) AS folds, avg(fold_acc) AS score
+         count(fold_acc) AS folds, CAST(sum(fold_failed) AS BIGINT) AS failed, avg(fold_acc) AS score
   FROM per_fold GROUP BY run_id, learner, stage, candidate
 ), ranked AS (
   SELECT *, CASE WHEN score IS NOT NULL THEN CAST(row_number() OVER (
@@ -19,7 +20,10 @@ CANDIDATES_CTE = """dedup AS (
 )"""
 
 TRIAL_LEADERBOARD_SQL = f"""WITH {CANDIDATES_CTE}
-SELECT run_id, learner, stage, candidate, param, value, folds, score, rank FROM ranked"""
+SELECT run_id, learner, stage, candidate, param, value, folds, failed, score,
+       CASE WHEN score IS NOT NULL THEN CAST(rank() OVER (
+         PARTITION BY run_id, learner, stage ORDER BY round(score, 12) DESC NULLS LAST) AS INTEGER) END AS rank
+FROM scores"""
 
 STEPWISE_CHOICE_FROM_TRIALS_SQL = f"""WITH {CANDIDATES_CTE}, per_stage AS (
   SELECT run_id, learner, stage, any_value(param) AS param,

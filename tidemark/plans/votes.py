@@ -55,7 +55,7 @@ def zip_votes_by_rank(spark: SparkSession, root: str) -> DataFrame:
     """Line up the models' latest holdout votes by row position, as keyless
     prediction files are: each model's votes in scored_at order (passenger_id
     breaks ties) get positions 1, 2, ...; positions present for every model are
-    kept, so the shortest list sets the length. ``aligned`` tells whether the
+    kept, so the shortest list sets the length. ``same_passenger`` tells whether the
     five votes at a position are really about the same passenger."""
     votes = load_latest_votes(spark, root).where(F.col("split") == "holdout")
     ranked = add_ordinal(votes, [F.col("scored_at"), F.col("passenger_id")],
@@ -71,9 +71,9 @@ def zip_votes_by_rank(spark: SparkSession, root: str) -> DataFrame:
     for m in MODELS:
         wide = wide.where(F.col(f"__has_{m}") == 1)
     ids = [F.col(f"__id_{m}") for m in MODELS]
-    aligned = F.least(*ids) == F.greatest(*ids)
     return wide.select((F.col("position") + 1).alias("position"), *PRED_COLUMNS,
-                       aligned.alias("aligned"))
+                       F.col("__id_rf").alias("rf_passenger"),
+                       (F.least(*ids) == F.greatest(*ids)).alias("same_passenger"))
 
 
 def base_vote_correlations(spark: SparkSession, root: str) -> DataFrame:

@@ -56,5 +56,6 @@ ZIP_VOTES_BY_RANK_SQL = f"""WITH {LATEST_VOTES_CTE}, ranked AS (
   FROM latest WHERE split = 'holdout'
 )
 SELECT position, {_ZIP},
-       min(passenger_id) = max(passenger_id) AS aligned
+       max(CASE WHEN model = 'rf' THEN passenger_id END) AS rf_passenger,
+       min(passenger_id) = max(passenger_id) AS same_passenger
 FROM ranked GROUP BY position HAVING {_HAS_ALL}"""

@@ -28,7 +28,8 @@ ARRIVAL_LINES_SCHEMA = StructType([
 PARSED_COLUMNS = ["file_name", "line_no", "status"] + [name for name, _ in ARRIVAL_FIELDS]
 
 # One CSV field: a quoted string with doubled inner quotes, or unquoted text.
-FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# Possessive: a long field is matched without a stack frame per character.
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -38,7 +39,7 @@ def _line_pattern(width: int) -> str:
 
 
 # A comma outside double quotes: an even number of quotes follows it.
-COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
 def _fields(line: Column) -> Column:

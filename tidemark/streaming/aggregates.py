@@ -82,11 +82,11 @@ def stream_daily_boardings(spark: SparkSession, root: str, state_dir: str | None
 
 def stream_title_counts(spark: SparkSession, root: str, state_dir: str | None = None,
                         source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running number of distinct records per normalised title (NULL title kept
-    as its own group)."""
+    """Running number of distinct records per normalised title; records without one
+    are not counted."""
     state_dir = state_dir or work_path(spark, "streams", "title_counts", fresh=True)
     records = _records(spark, root, source, max_files_per_trigger).select(
-        T.title_of("name").alias("title"))
+        T.title_of("name").alias("title")).where(F.col("title").isNotNull())
     out = running_aggregate(spark, records, ["title"], [F.count(F.lit(1)).alias("records")], {},
                             state_dir)
     return out.select("title", "records")

@@ -55,13 +55,13 @@ def ingest_files_once(spark: SparkSession, lines: DataFrame, state_dir: str,
             os.path.join(batches, f"attempt={attempt}"))
         spark.createDataFrame([(f, batch_id, attempt) for f in chunk],
                               "file_name string, batch bigint, attempt string") \
-            .write.mode("append").parquet(log)
+            .coalesce(1).write.mode("append").parquet(log)
     done = _committed(spark, log)
     if done is None:
         return spark.createDataFrame([], parse_lines(lines.limit(0)).schema)
-    committed = done.select("attempt").distinct()
+    committed = done.select("attempt", "file_name").distinct()
     table = spark.read.parquet(batches).withColumn("attempt", F.col("attempt").cast("string"))
-    return table.join(committed, "attempt", "left_semi").select(*PARSED_COLUMNS)
+    return table.join(committed, ["attempt", "file_name"], "left_semi").select(*PARSED_COLUMNS)
 
 
 def ingest_arrival_files_once(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
