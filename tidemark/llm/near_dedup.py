@@ -21,6 +21,10 @@ grows fourfold each round, until no bucket is left. So a group of copies costs a
 one comparison per document, while every pair that shares a bucket is compared or
 joined already. Documents with equal sets are one node throughout.
 
+*Bound.* Two documents share at most the shingles that each has in common with any
+other candidate. Pairs for which that is too few to be linked are never formed, so
+copies edited too heavily to be linked don't meet all the others of their group.
+
 A null or empty text, or one without words, is linked with nothing. Rows that share
 a key are one document. A row without a key is linked with nothing.
 """
@@ -117,6 +121,27 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [prints[limits[i]:limits[i + 1]].tobytes() for i in range(len(limits) - 1)], pa.binary())], ["key", "shingles"])
 
 
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = batch.column("shingles").to_pylist()
+        owner = np.repeat(np.arange(len(sets)), [len(x) // 8 for x in sets])
+        yield pa.record_batch([batch.column("node").take(pa.array(owner)), pa.array(np.frombuffer(b"".join(sets), np.int64))],
+                              ["node", "shingle"])
+
+
+def _common(sets: DataFrame, kind: str) -> DataFrame:
+    """Per node: ``size`` of its set, and ``common``, how many of it other nodes may have too."""
+    alone = (sets.select("node", "shingles").mapInArrow(_each_shingle, f"node {kind}, shingle long")
+             .groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node"))
+             .where("n = 1").groupBy("node").agg(F.count(F.lit(1)).alias("alone")))
+    # A key that came with several texts has several sets; its pairs are all formed.
+    sizes = sets.groupBy("node").agg(F.count(F.lit(1)).alias("sets"), F.max(F.length("shingles") / 8).cast("long").alias("size"))
+    single = F.col("sets") == 1
+    return sizes.join(alone, "node", "left").select(
+        "node", F.when(single, F.col("size")).otherwise(0).alias("size"),
+        F.when(single, F.col("size") - F.coalesce("alone", F.lit(0))).otherwise(1 << 40).alias("common"))
+
+
 def _alike_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, BINS) for c in ("sketch_a", "sketch_b"))
@@ -168,6 +193,8 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     sets = stored(rows.join(wanted.withColumnRenamed("node", "key"), "key", "left_semi")
                   .mapInArrow(_full_sets, f"key {kind}, shingles binary").withColumnRenamed("key", "node").distinct(),
                   "near_dedup_sets")
+    places = stored(places.join(_common(sets, kind), "node").where(f"100 * common >= {MIN_SIMILARITY} * size"),
+                    "near_dedup_places")
     labels = wanted.select("node", F.col("node").alias("label"))
     hubs = 1
     while True:
@@ -180,8 +207,10 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
             "hub", (F.col("n") <= 3) | (F.col("node") == F.col("least")) | (chance & F.lit(hubs > 1))), "near_dedup_live")
         if live.isEmpty():
             break
-        hub = live.where("hub").select("bucket", F.col("node").alias("other"), F.col("label").alias("other_label"))
-        pairs = (live.join(hub, "bucket").where("label <> other_label")
+        hub = live.where("hub").select("bucket", F.col("node").alias("other"), F.col("label").alias("other_label"),
+                                       F.col("size").alias("other_size"), F.col("common").alias("other_common"))
+        enough = f"{100 + MIN_SIMILARITY} * least(common, other_common) >= {MIN_SIMILARITY} * (size + other_size)"
+        pairs = (live.join(hub, "bucket").where("label <> other_label").where(enough)
                  .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
         links = _links(pairs, sketches, sets, kind)
         merged = connected_components(
@@ -190,7 +219,7 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
             .select(F.col("la").alias("a"), F.col("lb").alias("b")))
         labels = stored(labels.join(merged.withColumnRenamed("node", "label"), "label", "left")
                         .select("node", F.coalesce("component", "label").alias("label")), "near_dedup_labels")
-        places = live.where("not hub").select("node", "bucket")
+        places = live.where("not hub").select("node", "bucket", "size", "common")
         hubs *= 4
     component = F.coalesce("label", "node", "key")
     return (sketched.select("key", "n_shingles", "set_key").join(nodes.select("set_key", "node"), "set_key", "left")
