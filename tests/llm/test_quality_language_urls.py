@@ -42,7 +42,7 @@ def test_compression_separates_held_out_texts(spark):
     noise = lambda seed: " ".join(random.Random(seed).choice(["###", "%%%", "!!", "&&&"]) + w.upper() for w in prose(seed, 90).split())
     rows = [(i, prose(i, 90) if i % 2 else noise(i), i % 2) for i in range(400)]
     docs = spark.createDataFrame(rows + [(900, None, None), (901, "", None)], "doc_id long, text string, quality int")
-    model = quality_classifier.fit(docs.where("doc_id < 200"), "doc_id", "text", "quality")
+    model = quality_classifier.fit(docs.select("doc_id", "text"), docs.where("doc_id < 200").select("doc_id", "quality"), "doc_id", "text", "quality")
     scored = docs.withColumn("score", quality_classifier.score(F.col("text"), model)).where("doc_id >= 200").collect()
     assert all(0 <= r.score <= 1 for r in scored)
     assert sum((r.score >= 0.3) == bool(r.quality) for r in scored if r.quality is not None) >= 195

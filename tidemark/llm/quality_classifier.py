@@ -94,16 +94,18 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
     return w[0] / scale[0], w[1] / scale[1], w[2]
 
 
-def fit(labelled: DataFrame, key: str, text: str, label: str, fit_rows: int = FIT_ROWS) -> CompressionModel:
-    """Learn from rows whose ``label`` is 1 (good) or 0 (bad)."""
-    known = labelled.where(F.col(label).isin(0, 1) & F.col(text).isNotNull())
+def fit(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, fit_rows: int = FIT_ROWS) -> CompressionModel:
+    """Learn from texts whose ``label``, in ``labels`` by key, is 1 (good) or 0 (bad)."""
+    known = labels.where(F.col(label).isin(0, 1))
     counts = {r[0]: r[1] for r in known.groupBy(label).count().collect()}
     total = sum(counts.values())
     if not total:
         return CompressionModel(b"", b"", (0.0, 0.0, 0.0), 0.5)
     pick = F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000))
     share = F.when(F.col(label) == 1, 1e6 * fit_rows / counts.get(1, 1)).otherwise(1e6 * fit_rows / counts.get(0, 1))
-    rows = (known.where((pick < share) & (F.length(text) <= FIT_CHARS))
+    # Keys are picked first: at most so many that they can be broadcast, and no text is shuffled.
+    picked = known.where(pick < share).select(key, label).limit(2 * fit_rows + 1000)
+    rows = (docs.join(F.broadcast(picked), key).where(F.length(text) <= FIT_CHARS)
             .select(pick.alias("pick"), F.col(text).alias("text"), F.col(label).alias("label"))
             .orderBy("pick", "text").limit(2 * fit_rows + 1000).collect())
     classes = {k: [r.text.encode() for r in rows if r.label == k] for k in (0, 1)}

@@ -25,7 +25,7 @@ def classify_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = read_parquet_table(spark, root, "documents").select("doc_id", "text")
     labels = read_parquet_table(spark, root, "labels").select("doc_id", "quality")
     held_out = fold_of(F.col("doc_id"), 5) == 0
-    model = quality_classifier.fit(docs.where(~held_out).join(labels, "doc_id"), "doc_id", "text", "quality")
+    model = quality_classifier.fit(docs, labels.where(~held_out), "doc_id", "text", "quality")
     return (docs.select("doc_id", held_out.alias("held_out"), quality_classifier.score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
 
