@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.models import trees as Tm
+from tidemark.models.forests import ForestModel, fit_forest, fit_rows, out_of_bag
 from tidemark.operators.splits import seeded_hash
 from tidemark.plans import jobs, trees
 from tidemark.plans.cleaning import current_score, current_train
@@ -48,19 +49,29 @@ def test_exponential_loss_never_rises(spark, small_root):
 def test_out_of_bag_on_unrelated_labels_stays_near_majority(spark, small_root):
     train, _ = trees.split_rows(spark, small_root)
     noise = train.withColumn("label", (seeded_hash("passenger_id", 99) % 2).cast("double"))
-    oob = Tm.oob_accuracy(trees.forest_oob(noise, {**trees.FOREST_BASE, "trees": 40}), "passenger_id").first()
+    oob = out_of_bag(fit_rows(noise, "passenger_id"), [(trees.FOREST_BASE, [{}])], 40, 7112016).iloc[-1]
     rate = noise.agg(F.avg("label")).first()[0]
     assert oob["rows_scored"] <= noise.count()
     assert abs(oob["oob_accuracy"] - max(rate, 1 - rate)) <= 0.05
 
 
-def test_forest_fit_respects_depth_and_split_limits(spark, small_root):
-    train, _ = trees.split_rows(spark, small_root)
+def test_forest_keeps_its_leaf_limit_and_labels_alike_after_loading(spark, small_root, tmp_path):
+    train, holdout = trees.split_rows(spark, small_root)
     params = {**trees.FOREST_BASE, "trees": 5, "max_depth": 4, "min_split": 40, "max_leaves": 6}
-    model = Tm.forest(params, 7112016).fit(train)
-    for tree in model.trees:
-        assert tree.depth <= 2  # six leaves allow depth two (four leaves)
-        assert tree.numNodes <= 2 * 6 - 1
+    model = fit_forest(fit_rows(train, "passenger_id"), params, 7112016)
+    assert all(len(left) == 2 * 6 - 1 for _, _, left, _ in model.trees)
+    model.save(str(tmp_path / "forest"))
+    again = ForestModel.load(str(tmp_path / "forest"))
+    pick = lambda m: sorted(map(tuple, m.transform(holdout).select("passenger_id", "probability").collect()))
+    assert pick(model) == pick(again)
+
+
+def test_forest_search_scores_the_whole_space_and_beats_the_majority(spark, small_root):
+    train, _ = trees.split_rows(spark, small_root)
+    _, trials = trees.forest_search(fit_rows(train, "passenger_id"))
+    assert [sum(t["stage"] == s for t in trials) for s in range(1, 8)] == [20, 2, 3, 20, 20, 10, 9]
+    rate = train.agg(F.avg("label")).first()[0]
+    assert max(t["score"] for t in trials) >= max(rate, 1 - rate) + 0.05
 
 
 def test_meta_learner_cross_validates_near_best_single_model(spark, data_dir):

@@ -1,5 +1,4 @@
-"""Tree ensembles on MLlib: random forests with out-of-bag scoring, gradient
-boosting on log loss, and gradient boosting on exponential loss.
+"""Gradient boosting on MLlib trees, on log loss and on exponential loss.
 
 Parameters use one vocabulary across learners (``trees``, ``criterion``,
 ``max_features``, ``max_depth``, ``min_split``, ``min_leaf``,
@@ -12,23 +11,19 @@ the depth is at most log2 of it.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.splits import seeded_hash
 from tidemark.session import ensure_checkpoint_dir
-from tidemark.tuning.parallel import parallel_map
 
 UNLIMITED_DEPTH = 30          # MLlib's deepest tree
 CHECKPOINT_EVERY = 5          # boosting rounds between checkpoints of the score
 MAX_WEIGHT_FRACTION = 0.4999  # MLlib requires a fraction below one half
-# Cumulative Poisson(1) probabilities P(X <= k), k = 0..9, for bootstrap counts.
-POISSON1_CDF = [math.exp(-1.0) * sum(1.0 / math.factorial(j) for j in range(k + 1)) for k in range(10)]
 
 
 def vectorized(df: DataFrame, col: str = "features", out: str = "vec") -> DataFrame:
@@ -46,83 +41,6 @@ def tree_limits(p: dict) -> dict:
     return {"maxDepth": depth, "minInstancesPerNode": min_rows, "minWeightFractionPerNode": fraction}
 
 
-def _subset(p: dict) -> str:
-    value = p.get("max_features") or "sqrt"
-    return {"none": "all", None: "all"}.get(value, value)
-
-
-def forest(p: dict, seed: int, features: str = "vec", label: str = "label",
-           weight: str | None = None, bootstrap: bool = True) -> RandomForestClassifier:
-    est = RandomForestClassifier(featuresCol=features, labelCol=label, seed=seed,
-                                 numTrees=int(p.get("trees", 100)),
-                                 impurity=p.get("criterion", "gini"),
-                                 featureSubsetStrategy=_subset(p), bootstrap=bootstrap,
-                                 maxBins=32, cacheNodeIds=True, maxMemoryInMB=1024,
-                                 **tree_limits(p))
-    if weight:
-        est.setWeightCol(weight)
-    return est
-
-
-def poisson_weight(key: str, seed: int, bag: int) -> Column:
-    """Bootstrap multiplicity of a row in bag ``bag``: Poisson(1) drawn from a
-    seeded hash of the key, so it depends on nothing but seed, bag and key."""
-    u = seeded_hash(key, seed * 1000 + bag).cast("double") / float(2 ** 60)
-    expr = F.when(u < POISSON1_CDF[0], F.lit(0.0))
-    for k, c in enumerate(POISSON1_CDF[1:], start=1):
-        expr = expr.when(u < c, F.lit(float(k)))
-    return expr.otherwise(F.lit(float(len(POISSON1_CDF))))
-
-
-def bag_sizes(trees: int, bags: int) -> list[int]:
-    bags = max(1, min(bags, trees))
-    return [trees // bags + (1 if i < trees % bags else 0) for i in range(bags)]
-
-
-@dataclass
-class OutOfBag:
-    """Out-of-bag probability sums per row for a sequence of bags."""
-    votes: DataFrame                       # key, label, bag, trees, p1 (probability of 1)
-    sizes: list = field(default_factory=list)
-
-
-def out_of_bag_votes(df: DataFrame, key: str, p: dict, seed: int, bags: int,
-                     label: str = "label") -> OutOfBag:
-    """Grow ``p['trees']`` trees in ``bags`` bootstrap bags. Every bag is one
-    MLlib forest fitted on its Poisson-weighted rows (bootstrap off, so the
-    weights are the bag); the rows it left out get its averaged probability."""
-    sizes = bag_sizes(int(p.get("trees", 100)), bags)
-
-    def grow(b: int) -> DataFrame:
-        weighted = df.withColumn("__w", poisson_weight(key, seed, b))
-        model = forest({**p, "trees": sizes[b]}, seed + b, weight="__w", bootstrap=False,
-                       label=label).fit(weighted.where(F.col("__w") > 0))
-        left_out = model.transform(weighted.where(F.col("__w") == 0))
-        return left_out.select(key, label, F.lit(b).alias("bag"), F.lit(sizes[b]).alias("trees"),
-                               vector_to_array("probability")[1].alias("p1"))
-
-    parts = parallel_map(grow, range(len(sizes)))
-    votes = parts[0]
-    for part in parts[1:]:
-        votes = votes.unionByName(part)
-    return OutOfBag(votes, sizes)
-
-
-def oob_accuracy(oob: OutOfBag, key: str, label: str = "label", first_bags: int | None = None) -> DataFrame:
-    """``trees, rows_scored, oob_accuracy`` using the first ``first_bags`` bags.
-
-    A row's probability is the tree-weighted mean over the bags that left it
-    out; rows never left out are not scored."""
-    bags = len(oob.sizes) if first_bags is None else first_bags
-    trees = sum(oob.sizes[:bags])
-    per_row = (oob.votes.where(F.col("bag") < bags).groupBy(key, label)
-                  .agg((F.sum(F.col("p1") * F.col("trees")) / F.sum("trees")).alias("p")))
-    return per_row.agg(F.lit(trees).cast("int").alias("trees"),
-                       F.count(F.lit(1)).alias("rows_scored"),
-                       F.avg(((F.col("p") > 0.5).cast("double") == F.col(label)).cast("double"))
-                       .alias("oob_accuracy"))
-
-
 def boosting_deviance(p: dict, seed: int, features: str = "vec", label: str = "label") -> GBTClassifier:
     return GBTClassifier(featuresCol=features, labelCol=label, seed=seed, lossType="logistic",
                          maxIter=int(p.get("trees", 100)), stepSize=float(p.get("rate", 0.1)),

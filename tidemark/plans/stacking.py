@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.models.pattern_boosting import pattern_scorer
 from tidemark.operators.profiling import correlations
 from tidemark.operators.splits import stratified_folds
 from tidemark.plans import features as Fe
@@ -43,11 +44,10 @@ def labelled_votes(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     return holdout, scoring
 
 
-def meta_search(holdout: DataFrame, stages=S.BOOSTING_STAGES_COMPACT, base=Tr.BOOSTING_BASE_COMPACT):
+def meta_search(holdout: DataFrame, stages=S.BOOSTING_STAGES, base=META_BASE):
     folded = stratified_folds(holdout.drop("vec"), M.KEY, "label", META_FOLDS)
     folded = materialize(folded, work_path(holdout.sparkSession, "meta_folds", fresh=True))
-    folded = folded.withColumn("vec", array_to_vector("features"))
-    return S.stepwise(stages, base, Tr.boosting_scorer(folded))
+    return S.stepwise(stages, base, pattern_scorer(folded, MODEL_SEED))
 
 
 def meta_learner_stepwise_search(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.models import trees as Tm
+from tidemark.models.forests import FitRows, fit_forest, fit_rows, forest_scorer, out_of_bag
 from tidemark.operators.splits import stratified_folds
 from tidemark.plans import manifest as M
 from tidemark.plans.learners import MODEL_SEED, feature_rows
@@ -16,12 +17,10 @@ from tidemark.sources.tables import materialize
 from tidemark.tuning import stepwise as S
 from tidemark.tuning.parallel import parallel_map
 
-BAG_TREES = 10
 FOREST_BASE = {"trees": 100, "criterion": "gini", "max_features": "sqrt", "max_depth": None,
                "min_split": 2, "min_leaf_fraction": 0.0, "max_leaves": None}
 BOOSTING_BASE = {"loss": "deviance", "rate": 0.1, "trees": 100, "max_depth": 3, "min_split": 2,
                  "min_leaf": 1, "min_leaf_fraction": 0.0, "subsample": 1.0, "max_leaves": None}
-BOOSTING_BASE_COMPACT = {**BOOSTING_BASE, "trees": 20}
 
 
 def split_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -32,27 +31,12 @@ def split_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 # --- forests ------------------------------------------------------------------------
 
-def forest_oob(train: DataFrame, p: dict, seed: int = MODEL_SEED) -> Tm.OutOfBag:
-    trees = int(p.get("trees", 100))
-    return Tm.out_of_bag_votes(train, M.KEY, p, seed, bags=max(1, -(-trees // BAG_TREES)))
-
-
 def forest_oob_accuracy(spark: SparkSession, root: str, trees: int = 100) -> DataFrame:
+    """``trees, rows_scored, oob_accuracy`` of a forest on the training part."""
     train, _ = split_rows(spark, root)
-    oob = forest_oob(train, {**FOREST_BASE, "trees": trees})
-    return Tm.oob_accuracy(oob, M.KEY)
-
-
-def forest_scorer(train: DataFrame, seed: int = MODEL_SEED):
-    def score(params: dict, param: str, values: list) -> list:
-        if param == "trees":
-            oob = Tm.out_of_bag_votes(train, M.KEY, {**params, "trees": max(values)}, seed,
-                                      bags=max(values) // BAG_TREES)
-            return [Tm.oob_accuracy(oob, M.KEY, first_bags=v // BAG_TREES).first()["oob_accuracy"]
-                    for v in values]
-        return [Tm.oob_accuracy(forest_oob(train, {**params, param: v}, seed), M.KEY)
-                .first()["oob_accuracy"] for v in values]
-    return score
+    found = out_of_bag(fit_rows(train, M.KEY), [(FOREST_BASE, [{}])], trees, MODEL_SEED).iloc[-1]
+    return spark.createDataFrame([(trees, int(found["rows_scored"]), float(found["oob_accuracy"]))],
+                                 "trees int, rows_scored long, oob_accuracy double")
 
 
 def trials_frame(spark: SparkSession, trials: list[dict]) -> DataFrame:
@@ -61,27 +45,25 @@ def trials_frame(spark: SparkSession, trials: list[dict]) -> DataFrame:
         "stage int, candidate int, param string, value string, score double, chosen boolean")
 
 
-def forest_search(train: DataFrame, stages=S.FOREST_STAGES_COMPACT):
-    return S.stepwise(stages, FOREST_BASE, forest_scorer(train))
+def forest_search(rows: FitRows, stages=S.FOREST_STAGES):
+    return S.stepwise(stages, FOREST_BASE, forest_scorer(rows, MODEL_SEED))
 
 
 def forest_stepwise_search(spark: SparkSession, root: str) -> DataFrame:
     """Stepwise forest tuning scored out of bag; the final parameters are refitted
     on the whole training part and the model is saved."""
     train, _ = split_rows(spark, root)
-    params, trials = forest_search(train)
-    model = Tm.forest(params, MODEL_SEED).fit(train)
-    Tm.save_model(model, work_path(spark, "models", "forest_search", fresh=True))
+    rows = fit_rows(train, M.KEY)
+    params, trials = forest_search(rows)
+    fit_forest(rows, params, MODEL_SEED).save(work_path(spark, "models", "forest_search", fresh=True))
     return trials_frame(spark, trials)
 
 
 def random_forest_fit(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
     train, holdout = split_rows(spark, root)
-    model = Tm.forest({**FOREST_BASE, **(params or {})}, MODEL_SEED).fit(train)
-    Tm.save_model(model, work_path(spark, "models", "random_forest", fresh=True))
-    p1 = vector_to_array(F.col("probability"))[1]
-    return model.transform(holdout).select(M.KEY, p1.alias("probability"),
-                                           (p1 > 0.5).cast("int").alias("prediction"))
+    model = fit_forest(fit_rows(train, M.KEY), {**FOREST_BASE, **(params or {})}, MODEL_SEED)
+    model.save(work_path(spark, "models", "random_forest", fresh=True))
+    return model.transform(holdout).select(M.KEY, "probability", F.col("prediction").cast("int"))
 
 
 # --- boosting -----------------------------------------------------------------------
@@ -118,8 +100,7 @@ def ordered_training_folds(train: DataFrame, k: int = 10) -> DataFrame:
     return materialize(folded, work_path(train.sparkSession, "folded_rows", fresh=True))
 
 
-def boosting_search(train: DataFrame, stages=S.BOOSTING_STAGES_COMPACT, base=BOOSTING_BASE_COMPACT,
-                    k: int = 10):
+def boosting_search(train: DataFrame, stages=S.BOOSTING_STAGES, base=BOOSTING_BASE, k: int = 10):
     folded = Tm.vectorized(ordered_training_folds(train.drop("vec"), k))
     return S.stepwise(stages, base, boosting_scorer(folded))
 
