@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -87,3 +88,33 @@ def test_title_counts_stream_equals_batch(spark, small_root, tmp_path):
     batch = (raw.groupBy(title_of("name").alias("title")).agg(F.count(F.lit(1)).alias("records"))
              .where("title is not null"))
     assert out.count() == batch.count() and out.exceptAll(batch).count() == 0
+
+
+def test_arrivals_are_labelled_once_over_batches_and_restarts(spark, small_root, tmp_path):
+    from tidemark.plans import features as Fe
+    from tidemark.plans import manifest as M
+    from tidemark.streaming.arrivals import score_arrivals
+
+    class BySex:
+        """Labels women 1; stands in for a fitted model."""
+        def transform(self, df):
+            return df.withColumn("prediction", F.col("features")[Fe.BASE_FEATURES.index("Sex")].cast("double"))
+
+    train = M.load_current(spark, small_root, "manifest_train").cache()
+    cleaning, cleaned = M.clean_training(train)
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+
+    def arrive(name, lines):
+        rows = [(name, i, line, datetime(2026, 5, 1)) for i, line in enumerate(lines, 1)]
+        spark.createDataFrame(rows, "file_name string, line_no long, line string, received_at timestamp") \
+            .write.mode("append").parquet(landing)
+        return score_arrivals(spark, cleaning, train, Fe.zscore_model(cleaned), BySex(), state, landing)
+
+    # Invented passengers: one comes twice in a file and again in the next, one line is cut short.
+    ada = '900001,1,"Adair, Mrs. Tom (Ada Bly)",female,30,1,0,77,50.0,C1,S'
+    tom = '900002,1,"Adair, Mr. Tom",male,,1,0,77,50.0,C1,S'
+    assert arrive("a.csv", [ada, ada, "900003,1"]).count() == 1
+    final = arrive("b.csv", [tom, ada])
+    assert final.columns == ["passenger_id", "prediction"]
+    assert sorted(r[0] for r in final.collect()) == [900001, 900002]
+    assert [r["line"] for r in spark.read.parquet(state + "/quarantine").collect()] == ["900003,1"]

@@ -14,21 +14,21 @@ import os
 import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.text import match_key
+from tidemark.operators.groups import attach_by_key, key_counts
 from tidemark.plans import features as Fe
 from tidemark.plans import manifest as M
 from tidemark.plans.arrivals import read_lines
 from tidemark.session import work_path
 from tidemark.sources.arrivals import ARRIVAL_FIELDS, ARRIVAL_LINES_SCHEMA, PARSED_COLUMNS, parse_lines
+from tidemark.sources.tables import materialize
 from tidemark.streaming.snapshots import new_folder, read_log, stream_source
 
-FILES_PER_BATCH = 50
-
-
-def _committed(spark: SparkSession, log: str) -> DataFrame | None:
-    return read_log(spark, log)
+FILES_PER_BATCH = 10_000
+LABELLED = "passenger_id bigint, match_key string, prediction int"
 
 
 def ingest_files_once(spark: SparkSession, lines: DataFrame, state_dir: str,
@@ -38,25 +38,25 @@ def ingest_files_once(spark: SparkSession, lines: DataFrame, state_dir: str,
     log = os.path.join(state_dir, "_committed_files")
     batches = os.path.join(state_dir, "batches")
     files = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-    done = _committed(spark, log)
-    next_batch = 0
-    if done is not None:
-        files = files.join(done.select("file_name"), "file_name", "left_anti")
-        next_batch = (done.agg(F.max("batch")).first()[0] or 0) + 1
-    pending = [r["file_name"] for r in files.orderBy("received_at", "file_name").collect()]
-    for i in range(0, len(pending), files_per_batch):
-        if max_batches is not None and i // files_per_batch >= max_batches:
+    ran = 0
+    while max_batches is None or ran < max_batches:
+        done = read_log(spark, log)
+        pending, batch_id = files, 0
+        if done is not None:
+            pending = files.join(done.select("file_name"), "file_name", "left_anti")
+            batch_id = done.agg(F.max("batch")).first()[0] + 1
+        names = [(r["file_name"],) for r in pending.orderBy("received_at", "file_name").limit(files_per_batch).collect()]
+        if not names:
             break
-        chunk = pending[i:i + files_per_batch]
-        batch_id = next_batch + i // files_per_batch
-        parsed = parse_lines(lines.where(F.col("file_name").isin(chunk)))
+        chunk = spark.createDataFrame(names, "file_name string")
         attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
-        parsed.write.mode("errorifexists").partitionBy("status").parquet(
-            os.path.join(batches, f"attempt={attempt}"))
-        spark.createDataFrame([(f, batch_id, attempt) for f in chunk],
-                              "file_name string, batch bigint, attempt string") \
+        parse_lines(lines.join(F.broadcast(chunk), "file_name", "left_semi")).write.mode("errorifexists") \
+            .partitionBy("status").parquet(os.path.join(batches, f"attempt={attempt}"))
+        # One file, so that a stop while committing leaves all of the batch's entry or none.
+        chunk.select("file_name", F.lit(batch_id).cast("long").alias("batch"), F.lit(attempt).alias("attempt")) \
             .coalesce(1).write.mode("append").parquet(log)
-    done = _committed(spark, log)
+        ran += 1
+    done = read_log(spark, log)
     if done is None:
         return spark.createDataFrame([], parse_lines(lines.limit(0)).schema)
     committed = done.select("attempt", "file_name").distinct()
@@ -69,39 +69,59 @@ def ingest_arrival_files_once(spark: SparkSession, root: str, state_dir: str | N
     return ingest_files_once(spark, read_lines(spark, root), state_dir)
 
 
-def score_arrivals(spark: SparkSession, root: str, cleaning: PipelineModel, train_current: DataFrame,
-                   scaler, model, state_dir: str, source: str | None = None) -> DataFrame:
-    """Stream raw arrival lines, parse them, give valid passengers the cleaned
-    and assembled base features with the fitted cleaning recipe and scaler,
-    and label them with ``model``. Each batch's labels are written under its
-    own folder, overwritten on replay."""
-    sink = os.path.join(state_dir, "labels")
-    log = os.path.join(state_dir, "_labelled_batches")
-    stream = spark.readStream.schema(ARRIVAL_LINES_SCHEMA).parquet(source or stream_source(root, "arrival_lines"))
+def _labelled(spark: SparkSession, sink: str, log: str, but: int | None = None) -> DataFrame:
+    """Passengers labelled by committed batches; ``but`` leaves out a batch that runs again."""
+    done = read_log(spark, log)
+    if done is None:
+        return spark.createDataFrame([], LABELLED)
+    last = done.groupBy("batch").agg(F.max_by("attempt", "committed_at").alias("attempt"))
+    if but is not None:
+        last = last.where(F.col("batch") != but)
+    return spark.read.schema(f"{LABELLED}, attempt string").parquet(sink).join(last, "attempt", "left_semi").drop("attempt")
+
+
+def score_arrivals(spark: SparkSession, cleaning: PipelineModel, train_current: DataFrame,
+                   scaler, model, state_dir: str, source: str) -> DataFrame:
+    """Label every passenger of a stream of raw arrival lines once: ``passenger_id, prediction``.
+
+    Of several valid lines of one passenger the first counts: the earliest batch,
+    then the least file name and line number. Peers are counted over labelled records
+    and all passengers that arrived so far. Malformed lines are written to
+    ``quarantine`` below ``state_dir``. A batch that runs again replaces its result.
+    """
+    sink, log = os.path.join(state_dir, "labels"), os.path.join(state_dir, "_labelled_batches")
+    stream = spark.readStream.schema(ARRIVAL_LINES_SCHEMA).parquet(source)
+    keys = ["match_key"]
+    known = materialize(key_counts(train_current.select(match_key("name").alias("match_key")), keys, "n"),
+                        new_folder(state_dir, "labelled_keys"))
 
     def label(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch).where(F.col("status") == "ok")
-        passengers = parsed.select("file_name", "line_no", *[n for n, _ in ARRIVAL_FIELDS])
-        prepared = M.prepare_scoring(passengers.drop("file_name", "line_no"), train_current, cleaning)
-        rows = Fe.assembled(prepared, scaler, Fe.BASE_FEATURES, with_label=False)
-        scored = model.transform(rows).select(M.KEY, F.col("prediction").cast("int").alias("prediction"))
-        out = passengers.select("file_name", "line_no", M.KEY).join(scored, M.KEY, "inner")
-        folder = new_folder(sink, f"batch{batch_id}")
-        out.write.mode("errorifexists").parquet(folder)
-        spark.createDataFrame([(int(batch_id), folder)], "batch bigint, folder string") \
-            .withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(log)
+        attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
+        parsed = materialize(parse_lines(batch), os.path.join(state_dir, "parsed", attempt))
+        bad = parsed.where("status = 'quarantined'").select("file_name", "line_no")
+        batch.join(bad, ["file_name", "line_no"], "left_semi").write.parquet(
+            os.path.join(state_dir, "quarantine", f"attempt={attempt}"))
+        earlier = _labelled(spark, sink, log, batch_id)
+        fields = [n for n, _ in ARRIVAL_FIELDS]
+        new = (parsed.where("status = 'ok'").groupBy(M.KEY)
+               .agg(F.min_by(F.struct(*[f for f in fields if f != M.KEY]), F.struct("file_name", "line_no")).alias("row"))
+               .select(M.KEY, "row.*").join(earlier.select(M.KEY), M.KEY, "left_anti"))
+        new = materialize(new, os.path.join(state_dir, "passengers", attempt))
+        arrived = earlier.select("match_key").unionByName(new.select(match_key("name").alias("match_key")))
+        counts = known.unionByName(key_counts(arrived, keys, "n")).groupBy("match_key").agg(F.sum("n").alias("n"))
+        cleaned = attach_by_key(cleaning.transform(new), counts, keys, "n").withColumn("peer_count", F.col("n") - 1)
+        rows = Fe.assembled(cleaned.select(*M.SCORING_COLUMNS), scaler, Fe.BASE_FEATURES, with_label=False)
+        labels = model.transform(rows).select(M.KEY, F.col("prediction").cast("int").alias("prediction"))
+        new.select(M.KEY, match_key("name").alias("match_key")).join(labels, M.KEY).write.parquet(
+            os.path.join(sink, f"attempt={attempt}"))
+        spark.createDataFrame([(int(batch_id), attempt)], "batch bigint, attempt string") \
+            .withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(log)
 
     query = (stream.writeStream.foreachBatch(label)
              .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    done = read_log(spark, log)
-    if done is None:
-        return spark.createDataFrame([], "file_name string, line_no bigint, passenger_id bigint, prediction int")
-    latest = done.withColumn("__r", F.row_number().over(
-        Window.partitionBy("batch").orderBy(F.desc("committed_at")))).where("__r = 1")
-    folders = [r["folder"] for r in latest.select("folder").collect()]
-    return spark.read.parquet(*folders).select("file_name", "line_no", M.KEY, "prediction")
+    return _labelled(spark, sink, log).select(M.KEY, "prediction")
 
 
 def stream_score_arrivals(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
@@ -109,7 +129,6 @@ def stream_score_arrivals(spark: SparkSession, root: str, state_dir: str | None
     cleaning recipe fitted on labelled records (both loaded from storage)."""
     from tidemark.models.bayes import GaussianBayesModel
     from tidemark.plans.jobs import run_base_job
-    from tidemark.sources.tables import materialize
 
     state_dir = state_dir or work_path(spark, "streams", "score_arrivals", fresh=True)
     job_dir = new_folder(state_dir, "job")
@@ -121,4 +140,4 @@ def stream_score_arrivals(spark: SparkSession, root: str, state_dir: str | None
     _, cleaned = M.clean_training(train, cleaning)
     scaler = Fe.zscore_model(cleaned)
     model = GaussianBayesModel.load(os.path.join(job_dir, "model"))
-    return score_arrivals(spark, root, cleaning, train, scaler, model, state_dir)
+    return score_arrivals(spark, cleaning, train, scaler, model, state_dir, stream_source(root, "arrival_lines"))
