@@ -82,6 +82,40 @@ def test_base_score_is_exact_and_the_model_learns_pairs(spark):
     assert sum(got[i].score for i in range(40, 60)) > sum(got[i].base_score for i in range(40, 60))
 
 
+def test_pairs_left_out_of_the_filter_keep_their_counts(spark):
+    rng = random.Random(7)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.6)) % 5000}" for _ in range(200)) for _ in range(150)]
+    texts[:3] = ["left right", "up down", "left down"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    train = docs.where("doc_id < 100 and doc_id <> 2")
+    scores = []
+    for size in (ngram_scoring.FILTER_BYTES, 30 << 10, 0):
+        model = ngram_scoring.fit(train, filter_bytes=size)
+        assert model.whole == (size == ngram_scoring.FILTER_BYTES)
+        assert len(model.shared.value[0].bits) <= max(size, 1) or model.whole
+        scores.append({r.doc_id: r for r in ngram_scoring.score(docs, model).collect()})
+    count, pairs = Counter(), Counter()
+    for i, t in enumerate(texts[:100]):
+        if i != 2:
+            w = [None, *t.split(), ""]
+            count.update(w)
+            pairs.update(zip(w, w[1:]))
+    total, distinct = sum(count.values()) - count[None], len(count) - 1
+
+    def near(n):
+        j = math.floor(math.log(n) / math.log(1.5) + 1e-9) if n else 0
+        return math.sqrt(math.ceil(1.5 ** j) * (math.ceil(1.5 ** (j + 1)) - 1)) if n else 0
+
+    for i, t in enumerate(texts):
+        w = [None, *t.split(), ""]
+        want = sum(math.log10(min(1, (near(pairs[a, b] if pairs[a, b] > 1 else 0) + 1000 * (near(count[b]) + 0.5) / (total + 0.5 * (distinct + 1))) / (near(count[a]) + 1000)))
+                   for a, b in zip(w, w[1:]))
+        assert abs(scores[2][i].score - want) < 1e-6
+        # A filter takes some unseen n-grams for rare ones.
+        assert all(abs(s[i].score - want) < 0.02 * abs(want) + 0.5 for s in scores[:2])
+        assert all(s[i][:3] == scores[0][i][:3] and abs(s[i].base_score - scores[0][i].base_score) < 1e-6 for s in scores)
+
+
 def test_windows_read_back(spark):
     rng = random.Random(8)
     # Made-up turns with control strings, whole and already escaped.

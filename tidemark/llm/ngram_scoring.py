@@ -7,10 +7,11 @@ count back, within a factor of ``BASE``. The probability of a word after another
 the pair's share, smoothed with the single word's.
 
 The filter is broadcast, so its size is bounded: beyond ``FILTER_BYTES`` the lowest
-levels are left out, and n-grams that are this rare count as unseen. Counting takes
-in every training text, and the exact counts of words stay in a table: beside the
-model's score, each text gets the score of plain add-one word frequencies. There,
-words too rare to be broadcast (``FREQUENT_WORDS``) are looked up by a join.
+levels are left out, and the counts of n-grams that are this rare stay in a table and
+are looked up by a join. Counting takes in every training text, and the exact counts
+of words stay in that table too: beside the model's score, each text gets the score of
+plain add-one word frequencies. There, words too rare to be broadcast
+(``FREQUENT_WORDS``) are looked up by the same join.
 
 Letters A-Z are lower-cased. Each text ends with an end token; a null text counts as
 empty and has that token only. Repeated rows are scored, and learned from, each.
@@ -25,7 +26,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import stored
@@ -45,16 +46,24 @@ GATHERED = 2_000_000    # n-grams counted in a task before they are passed on
 END, START = np.uint64(0x5851F42D4C957F2C), np.uint64(0x14057B7EF767814F)
 _PAIR = np.uint64(0xDA942042E4DD58B5)
 _STEP = 0x9E3779B97F4A7C15
+#: The count that stands for each level.
+TYPICAL = [math.sqrt(math.ceil(BASE ** j) * (math.ceil(BASE ** (j + 1)) - 1)) for j in range(LEVELS)]
 
 
 class CountFilter:
-    """Quantised counts of n-grams; ``parts`` has slice, level and packed bits."""
+    """Quantised counts of n-grams; ``parts`` has slice, level and packed bits.
+
+    ``lowest`` is the first level that each slice has; rarer n-grams are not in it.
+    """
 
     def __init__(self, parts: list[tuple[int, int, bytes]]):
         self.levels = sorted({p[1] for p in parts})
         self.bits = np.frombuffer(b"".join(p[2] for p in parts) or b"\0", np.uint8)
         self.start = np.zeros((LEVELS, SLICES), np.int64)
         self.size = np.zeros((LEVELS, SLICES), np.uint64)
+        self.lowest = np.zeros(SLICES, np.int64)
+        for part, level, _ in sorted(parts, reverse=True):
+            self.lowest[part] = level
         at = 0
         for part, level, bits in parts:
             self.start[level, part], self.size[level, part] = at, 8 * len(bits)
@@ -67,24 +76,29 @@ class CountFilter:
             key = keys[alive]
             part = (key >> np.uint64(54)).astype(np.int64)
             size, start = self.size[level, part], self.start[level, part]
-            hit = size > 0
+            below, hit = level < self.lowest[part], size > 0
             for i in range(HASHES):
                 at = probe(key, level, i) % np.maximum(size, np.uint64(1))
                 byte = self.bits[np.minimum(start + (at >> np.uint64(3)).astype(np.int64), len(self.bits) - 1)]
                 hit &= (byte >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            alive = alive[hit]
-            out[alive] = math.sqrt(math.ceil(BASE ** level) * (math.ceil(BASE ** (level + 1)) - 1))
+            out[alive[hit]] = TYPICAL[level]
+            alive = alive[hit | below]
             if not len(alive):
                 break
         return out
 
+    def unsure(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Which n-grams that the filter misses may be among those left out of it."""
+        return (counts == 0) & (self.lowest[(keys >> np.uint64(54)).astype(np.int64)] > 0)
+
 
 class NgramModel(NamedTuple):
-    """``words`` has the exact count ``n`` of each training word by ``key``."""
+    """``ngrams`` has the exact count ``n``, by ``key``, of each training word and each pair left out of the filter."""
 
-    words: DataFrame
+    ngrams: DataFrame
     tokens: int
     distinct: int
+    whole: bool             # whether the filter has every n-gram
     shared: Broadcast       # the count filter, and sorted keys and counts of frequent words
 
 
@@ -121,29 +135,39 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
-def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass counts of words on, and build the filter's slices from all counts of a partition."""
+def _build(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Build the filter's slices from all counts of a partition; pass on counts of words and of pairs left out."""
     names = ["key", "n", "part", "level", "bits"]
     kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-    keys, levels = [np.zeros(0, np.uint64)], [np.zeros(0)]
+
+    def passed(key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(key.view(np.int64)), pa.array(n), *(pa.nulls(len(key), k) for k in kinds[2:])], names)
+
+    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for batch in batches:
         key, n = batch.column("key").to_numpy().view(np.uint64), batch.column("n").to_numpy()
         word = key & np.uint64(1) == 0
-        yield pa.record_batch([pa.array(key[word].view(np.int64)), pa.array(n[word]),
-                               *(pa.nulls(int(word.sum()), k) for k in kinds[2:])], names)
+        yield passed(key[word], n[word])
         often = word | (n >= LEAST_PAIRS)
         keys.append(key[often])
-        levels.append(np.floor(np.log(n[often]) / math.log(BASE) + 1e-9))
-    key, level = np.concatenate(keys), np.concatenate(levels)
+        counts.append(n[often])
+    key, count = np.concatenate(keys), np.concatenate(counts)
     order = np.argsort(key)
-    key, level = key[order], level[order]
+    key, count = key[order], count[order]
+    level = np.floor(np.log(count) / math.log(BASE) + 1e-9).astype(np.int8)
     part = key >> np.uint64(54)
     for s in np.unique(part):
         rows = slice(*np.searchsorted(part, [s, s + np.uint64(1)]))
-        for j in range(int(level[rows].max()) + 1):
+        sizes = -(-np.bincount(level[rows])[::-1].cumsum()[::-1] * BITS // 8)
+        # The lowest level from which on the slice fits its bound; one above all levels if none does.
+        lowest = int((sizes[::-1].cumsum() > slice_bytes).sum())
+        rare = (level[rows] < lowest) & (key[rows] & np.uint64(1) == 1)
+        if rare.any():
+            yield passed(key[rows][rare], count[rows][rare])
+        for j in range(lowest, max(len(sizes), lowest + 1)):
             own = key[rows][level[rows] >= j]
             flags = np.zeros(-(-len(own) * BITS // 8) * 8, bool)
-            for i in range(HASHES):
+            for i in range(HASHES if len(own) else 0):
                 flags[probe(own, j, i) % np.uint64(len(flags))] = True
             yield pa.record_batch([pa.nulls(1, kinds[0]), pa.nulls(1, kinds[1]), pa.array([int(s)], kinds[2]),
                                    pa.array([j], kinds[3]), pa.array([np.packbits(flags, bitorder="little").tobytes()], kinds[4])], names)
@@ -151,24 +175,25 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit(texts: DataFrame, text: str = "text", filter_bytes: int = FILTER_BYTES) -> NgramModel:
     """Count all words and pairs of ``texts`` and build the filter."""
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _build(batches, filter_bytes // SLICES)
+
     counts = (texts.select(F.col(text).alias("text")).mapInArrow(_count, "part int, key long, n long")
               .repartition("part").groupBy("part", "key").agg(F.sum("n").alias("n")).select("key", "n"))
-    table = stored(counts.mapInArrow(_build, "key long, n long, part int, level int, bits binary"), "ngram_counts")
-    words = table.where("key is not null").select("key", "n")
+    table = stored(counts.mapInArrow(build, "key long, n long, part int, level int, bits binary"), "ngram_counts")
+    ngrams = table.where("key is not null").select("key", "n")
+    words = ngrams.where("key % 2 = 0")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    # The lowest level from which on the filter fits its bound.
-    sizes = dict(table.where("level is not null").groupBy("level").agg(F.sum(F.length("bits"))).collect())
-    lowest = min((j for j in sizes if sum(v for k, v in sizes.items() if k >= j) <= filter_bytes), default=LEVELS)
-    parts = table.where(F.col("level") >= lowest).select("part", "level", "bits").collect()
+    parts = table.where("level is not null").select("part", "level", "bits").collect()
     # The most frequent words, by powers of two of their count, as many as fit.
     steps = dict(words.groupBy(F.floor(F.log2("n"))).count().collect())
     often = min((j for j in steps if sum(v for k, v in steps.items() if k >= j) <= FREQUENT_WORDS), default=63)
     frequent = words.where(F.floor(F.log2("n")) >= often).toArrow()
     keys, n = frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     order = np.argsort(keys)
-    shared = texts.sparkSession.sparkContext.broadcast(
-        (CountFilter(sorted((p.part, p.level, bytes(p.bits)) for p in parts)), keys[order], n[order]))
-    return NgramModel(words, int(tokens), int(distinct), shared)
+    counts = CountFilter(sorted((p.part, p.level, bytes(p.bits)) for p in parts))
+    shared = texts.sparkSession.sparkContext.broadcast((counts, keys[order], n[order]))
+    return NgramModel(ngrams, int(tokens), int(distinct), not counts.lowest.any(), shared)
 
 
 def score(docs: DataFrame, model: NgramModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -179,7 +204,8 @@ def score(docs: DataFrame, model: NgramModel, key: str = "doc_id", text: str = "
     """
     rows = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     kind = dict(rows.dtypes)["doc"]
-    shared, total, distinct = model.shared, model.tokens, model.distinct
+    shared, total, distinct, whole = model.shared, model.tokens, model.distinct, model.whole
+    names = ["row", "doc", "key", "n_tokens", "n_known", "base", "score", "pair", "role", "times", "of_pair", "of_word", "of_context"]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, often, n_often = shared.value
@@ -191,8 +217,9 @@ def score(docs: DataFrame, model: NgramModel, key: str = "doc_id", text: str = "
             word, which = np.unique(tokens, return_inverse=True)
             context, after = np.unique(before, return_inverse=True)
             pair, both = np.unique(pairs, return_inverse=True)
-            alone = (counts.counts(word) + 0.5) / (total + 0.5 * (distinct + 1))
-            chance = (counts.counts(pair)[both] + PRIOR * alone[which]) / (counts.counts(context)[after] + PRIOR)
+            of_pair, of_word, of_context = (counts.counts(x) for x in (pair, word, context))
+            alone = (of_word + 0.5) / (total + 0.5 * (distinct + 1))
+            chance = (of_pair[both] + PRIOR * alone[which]) / (of_context[after] + PRIOR)
             # A pair's quantised count can exceed its context's.
             log = np.log10(np.minimum(chance, 1.0))
             place = np.minimum(np.searchsorted(often, word), max(0, len(often) - 1))
@@ -200,26 +227,62 @@ def score(docs: DataFrame, model: NgramModel, key: str = "doc_id", text: str = "
             exact = np.where(found, n_often[place], 0) if len(often) else np.zeros(len(word))
             known = found[which]
             n = len(first) - 1
-            sums = [np.bincount(owner, weights=w, minlength=n) for w in (known, np.log10(exact + 1)[which], log)]
             ids = row + np.arange(n)
             row += n
+            if not whole:
+                # Tokens with a count to look up are scored after the join, once for each pair of a text.
+                seek = [counts.unsure(x, c)[i] for x, c, i in ((pair, of_pair, both), (word, of_word, which), (context, of_context, after))]
+                late = np.flatnonzero(seek[0] | seek[1] | seek[2])
+                log[late] = 0
+                _, one, times = np.unique(owner[late] * len(pair) + both[late], return_index=True, return_counts=True)
+                one = late[one]
+                for role, (keys, wanted) in enumerate(zip((pairs, tokens, before), seek)):
+                    # The pair's line has the counts that the filter knows.
+                    pick = wanted[one] | (role == 0)
+                    at_, none = one[pick], int(pick.sum())
+                    own = [times[pick], of_pair[both[at_]], of_word[which[at_]], of_context[after[at_]]]
+                    yield pa.record_batch([
+                        pa.array(ids[owner[at_]]), pa.nulls(none, batch.column("doc").type), pa.array(keys[at_].view(np.int64)),
+                        *(pa.array(np.zeros(none, t)) for t in (np.int64, np.int64, float, float)),
+                        pa.array(pairs[at_].view(np.int64)), pa.array(np.full(none, role, np.int32)),
+                        *(pa.array(x if role == 0 else np.zeros_like(x)) for x in own)], names)
+            sums = [np.bincount(owner, weights=w, minlength=n) for w in (known, np.log10(exact + 1)[which], log)]
             # One row per text, under an odd key that no word has, and one per rare word in it.
             rare = np.flatnonzero(~known)
             none = len(rare)
-            yield pa.record_batch([
+            columns = [
                 pa.array(np.concatenate([ids, ids[owner[rare]]])),
                 pa.concat_arrays([batch.column("doc"), pa.nulls(none, batch.column("doc").type)]),
                 pa.array(np.concatenate([(mix(ids.astype(np.uint64)) | np.uint64(1)), tokens[rare]]).view(np.int64)),
                 pa.array(np.concatenate([np.diff(first), np.zeros(none, np.int64)])),
                 pa.array(np.concatenate([sums[0].astype(np.int64), np.zeros(none, np.int64)])),
-                *(pa.array(np.concatenate([s, np.zeros(none)])) for s in sums[1:])],
-                ["row", "doc", "key", "n_tokens", "n_known", "base", "score"])
-
-    parts = rows.mapInArrow(scored, f"row long, doc {kind}, key long, n_tokens long, n_known long, base double, score double")
-    whole = math.log10(total + distinct + 1)
-    return (parts.join(model.words, "key", "left").groupBy("row").agg(
-                F.max("doc").alias(key), F.sum("n_tokens").alias("n_tokens"),
-                F.sum(F.col("n_known") + F.when(F.col("n").isNotNull(), 1).otherwise(0)).alias("n_known"),
-                F.sum(F.col("base") + F.coalesce(F.log10(F.col("n") + 1), F.lit(0.0))).alias("base"),
-                F.sum("score").alias("score"))
-            .select(key, "n_tokens", "n_known", (F.col("base") - F.col("n_tokens") * whole).alias("base_score"), "score"))
+                *(pa.array(np.concatenate([s, np.zeros(none)])) for s in sums[1:])]
+            if not whole:
+                columns += [pa.nulls(n + none, t) for t in (pa.int64(), pa.int32(), pa.int64(), *[pa.float64()] * 3)]
+            yield pa.record_batch(columns, names[:len(columns)])
+
+    schema = f"row long, doc {kind}, key long, n_tokens long, n_known long, base double, score double"
+    if not whole:
+        schema += ", pair long, role int, times long, of_pair double, of_word double, of_context double"
+    parts = rows.mapInArrow(scored, schema).join(model.ngrams, "key", "left")
+    n = F.col("n") if whole else F.when(F.col("pair").isNull() & (F.col("n_tokens") == 0), F.col("n"))
+    sums = [F.max("doc").alias("doc"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("base").alias("base")]
+    parts = (parts.withColumn("n_known", F.col("n_known") + F.when(n.isNotNull(), 1).otherwise(0))
+             .withColumn("base", F.col("base") + F.coalesce(F.log10(n + 1), F.lit(0.0))))
+    if not whole:
+        late = F.max("times") * F.log10(F.least(_looked_up_chance(total, distinct), F.lit(1.0)))
+        parts = (parts.repartition("row").groupBy("row", "pair")
+                 .agg(*sums, F.when(F.col("pair").isNull(), F.sum("score")).otherwise(late).alias("score")))
+    return (parts.groupBy("row").agg(*sums, F.sum("score").alias("score"))
+            .select(F.col("doc").alias(key), "n_tokens", "n_known",
+                    (F.col("base") - F.col("n_tokens") * math.log10(total + distinct + 1)).alias("base_score"), "score"))
+
+
+def _looked_up_chance(total: int, distinct: int) -> Column:
+    """Probability of a pair from its lines: counts that the filter knows, and ``n`` for those looked up."""
+    level = F.floor(F.ln("n") / math.log(BASE) + 1e-9).cast("int")
+    found = F.when(F.col("n").isNotNull(), F.element_at(F.array(*map(F.lit, TYPICAL)), level + 1)).otherwise(0.0)
+    of_pair, of_word, of_context = (
+        F.sum(F.when((F.col("role") == i) & (F.col(c) == 0), found).otherwise(F.col(c)))
+        for i, c in enumerate(("of_pair", "of_word", "of_context")))
+    return (of_pair + PRIOR * (of_word + 0.5) / (total + 0.5 * (distinct + 1))) / (of_context + PRIOR)
