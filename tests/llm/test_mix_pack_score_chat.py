@@ -82,9 +82,10 @@ def test_base_score_is_exact_and_the_model_learns_pairs(spark):
     assert sum(got[i].score for i in range(40, 60)) > sum(got[i].base_score for i in range(40, 60))
 
 
-def test_pairs_left_out_of_the_filter_keep_their_counts(spark):
+def test_pairs_seen_once_and_pairs_left_out_of_the_filter_keep_their_counts(spark):
     rng = random.Random(7)
     texts = [" ".join(f"w{int(rng.paretovariate(0.6)) % 5000}" for _ in range(200)) for _ in range(150)]
+    # The first two texts are learned from and the third is not; all its pairs are new.
     texts[:3] = ["left right", "up down", "left down"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     train = docs.where("doc_id < 100 and doc_id <> 2")
@@ -108,12 +109,13 @@ def test_pairs_left_out_of_the_filter_keep_their_counts(spark):
 
     for i, t in enumerate(texts):
         w = [None, *t.split(), ""]
-        want = sum(math.log10(min(1, (near(pairs[a, b] if pairs[a, b] > 1 else 0) + 1000 * (near(count[b]) + 0.5) / (total + 0.5 * (distinct + 1))) / (near(count[a]) + 1000)))
+        want = sum(math.log10(min(1, (near(pairs[a, b]) + 1000 * (near(count[b]) + 0.5) / (total + 0.5 * (distinct + 1))) / (near(count[a]) + 1000)))
                    for a, b in zip(w, w[1:]))
         assert abs(scores[2][i].score - want) < 1e-6
         # A filter takes some unseen n-grams for rare ones.
         assert all(abs(s[i].score - want) < 0.02 * abs(want) + 0.5 for s in scores[:2])
         assert all(s[i][:3] == scores[0][i][:3] and abs(s[i].base_score - scores[0][i].base_score) < 1e-6 for s in scores)
+    assert scores[0][0].score > scores[0][2].score + 0.1
 
 
 def test_windows_read_back(spark):

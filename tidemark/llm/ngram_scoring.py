@@ -33,7 +33,6 @@ from tidemark.llm.tables import stored
 from tidemark.llm.words import WordCutter, mix, small_batches
 
 BASE = 1.5
-LEAST_PAIRS = 2         # rarer pairs are left to the smoothing
 LEVELS = 64
 HASHES = 5
 BITS = 10               # per entry; about one probe in a hundred hits by chance
@@ -148,9 +147,8 @@ def _build(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.R
         key, n = batch.column("key").to_numpy().view(np.uint64), batch.column("n").to_numpy()
         word = key & np.uint64(1) == 0
         yield passed(key[word], n[word])
-        often = word | (n >= LEAST_PAIRS)
-        keys.append(key[often])
-        counts.append(n[often])
+        keys.append(key)
+        counts.append(n)
     key, count = np.concatenate(keys), np.concatenate(counts)
     order = np.argsort(key)
     key, count = key[order], count[order]
