@@ -4,6 +4,7 @@ behaviour on unrelated labels, and the exponential-loss descent."""
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,6 +56,25 @@ def test_out_of_bag_on_unrelated_labels_stays_near_majority(spark, small_root):
     assert abs(oob["oob_accuracy"] - max(rate, 1 - rate)) <= 0.05
 
 
+def test_forest_on_a_sample_is_scored_on_every_row(spark, small_root):
+    train, _ = trees.split_rows(spark, small_root)
+    train = train.cache()
+    n, most = train.count(), 400
+    assert n > 2 * most
+    rows = fit_rows(train, "passenger_id", max_rows=most)
+    settings = [(trees.FOREST_BASE, [{}, {"max_depth": 3}])]
+    found = out_of_bag(rows, settings, 25, 7112016)
+    sampled = out_of_bag(replace(rows, rest=None), settings, 25, 7112016)
+    assert list(found["trees"]) == [10, 20, 25] * 2 and found["rows_scored"].iloc[-1] == n
+    rest = train.where(F.pmod(F.xxhash64("passenger_id"), F.lit(1 << 30)) >= int(most / n * (1 << 30)))
+    for variant, limits in enumerate(settings[0][1]):
+        model = fit_forest(rows, {**trees.FOREST_BASE, **limits, "trees": 25}, 7112016)
+        right = model.transform(rest).where("prediction = label").count()
+        whole, part = (x[x["variant"] == variant].iloc[-1] for x in (found, sampled))
+        assert whole["rows_scored"] == part["rows_scored"] + rest.count()
+        assert round(whole["oob_accuracy"] * whole["rows_scored"]) == right + round(part["oob_accuracy"] * part["rows_scored"])
+
+
 def test_forest_keeps_its_leaf_limit_and_labels_alike_after_loading(spark, small_root, tmp_path):
     train, holdout = trees.split_rows(spark, small_root)
     params = {**trees.FOREST_BASE, "trees": 5, "max_depth": 4, "min_split": 40, "max_leaves": 6}

@@ -1,8 +1,9 @@
 """Random forests whose trees grow in parallel Spark tasks, each on its own bootstrap sample.
 
 The rows of a fit are binned in Spark and sent to every executor at one byte a
-feature. Above ``MAX_FIT_ROWS`` a sample chosen by a hash of the key is used, which
-bounds that broadcast, the memory of a task and the size of a tree.
+feature. Above ``MAX_FIT_ROWS`` trees grow on a sample chosen by a hash of the key, which
+bounds that broadcast, the memory of a task and the size of a tree. The other rows stay
+in a Spark table, and every tree scores them there.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.models.grower import BINS, Tree, cut_back, grow
+from tidemark.session import work_path
+from tidemark.sources.tables import materialize
 
 MAX_FIT_ROWS = 200_000
 TREES_PER_TASK = 10
@@ -33,11 +36,12 @@ def to_bins(features: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
 
 @dataclass
 class FitRows:
-    """Binned rows of a fit, in key order."""
+    """Binned rows of a fit, in key order; ``rest`` has the rows outside the sample, if one was drawn."""
     spark: SparkSession
     edges: list
     bins: np.ndarray
     label: np.ndarray
+    rest: DataFrame | None = None
 
 
 def fit_rows(df: DataFrame, key: str, label: str = "label", max_rows: int = MAX_FIT_ROWS) -> FitRows:
@@ -48,8 +52,6 @@ def fit_rows(df: DataFrame, key: str, label: str = "label", max_rows: int = MAX_
     probs = [i / BINS for i in range(1, BINS)]
     found = df.agg(*[F.percentile_approx(F.col("features")[i], probs, 1000).alias(f"e{i}") for i in range(width)]).first()
     edges = [np.unique(np.array(e, float)) for e in found]
-    if n > max_rows:
-        df = df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(max_rows / n * (1 << 30)))
     kind = dict(df.dtypes)[key]
 
     def binned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -58,10 +60,16 @@ def fit_rows(df: DataFrame, key: str, label: str = "label", max_rows: int = MAX_
                 bins = to_bins(np.stack(frame["features"]), edges)
                 yield pd.DataFrame({"key": frame["key"], "label": frame["label"], "bins": [b.tobytes() for b in bins]})
 
-    rows = (df.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label"), "features")
-            .mapInPandas(binned, f"key {kind}, label double, bins binary").toPandas().sort_values(["key", "bins"]))
+    table = (df.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label"), "features")
+             .mapInPandas(binned, f"key {kind}, label double, bins binary"))
+    rest = None
+    if n > max_rows:
+        table = materialize(table, work_path(df.sparkSession, "forest_rows", fresh=True))
+        drawn = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < int(max_rows / n * (1 << 30))
+        table, rest = table.where(drawn), table.where(~drawn).select("label", "bins")
+    rows = table.toPandas().sort_values(["key", "bins"])
     bins = np.frombuffer(b"".join(rows["bins"]), np.uint8).reshape(-1, width)
-    return FitRows(df.sparkSession, edges, bins, rows["label"].to_numpy())
+    return FitRows(df.sparkSession, edges, bins, rows["label"].to_numpy(), rest)
 
 
 def _grown(bins: np.ndarray, label: np.ndarray, p: dict, seed: int, number: int) -> tuple[Tree, np.ndarray, np.ndarray]:
@@ -77,17 +85,41 @@ def _grown(bins: np.ndarray, label: np.ndarray, p: dict, seed: int, number: int)
     return tree, at, times
 
 
+def _packed(tree: Tree, ends: np.ndarray) -> tuple[bytes, ...]:
+    """Feature, cut, left child and probability of the nodes that stay when a tree is cut back to ``ends``."""
+    kept = np.flatnonzero(ends == np.arange(len(ends)))
+    place = np.cumsum(ends == np.arange(len(ends))) - 1
+    split = (tree.left[kept] > 0) & (ends[tree.left[kept]] == tree.left[kept])
+    left = np.where(split, place[tree.left[kept]], 0)
+    return (tree.feature[kept].astype(np.int32).tobytes(), tree.cut[kept].astype(np.uint8).tobytes(),
+            left.astype(np.int32).tobytes(), (tree.total[kept] / tree.weight[kept]).astype(np.float32).tobytes())
+
+
+def _probability(tree: tuple, bins: np.ndarray) -> np.ndarray:
+    """A tree's probability for every binned row."""
+    feature, cut, left, value = tree
+    node, live = np.zeros(len(bins), np.int64), np.arange(len(bins))
+    while len(live := live[left[node[live]] > 0]):
+        at = node[live]
+        node[live] = left[at] + (bins[live, feature[at]] > cut[at])
+    return value[node]
+
+
 def out_of_bag(rows: FitRows, settings: Sequence[tuple[dict, Sequence[dict]]], trees: int, seed: int) -> pd.DataFrame:
     """Out-of-bag accuracy of forests: ``setting, variant, trees, rows_scored, oob_accuracy``.
 
     Each setting is the parameters that its trees grow with and the limits (of
     ``CUTS``) that they are cut back to, one variant each. There is a line for every
     ``TREES_PER_TASK`` trees, over all trees so far. A row is scored by the average
-    probability of the trees whose sample left it out; others are not scored.
+    probability of the trees whose sample left it out, which are all trees for rows
+    outside the fit's sample; a row that every tree has seen is not scored.
     """
     shared = rows.spark.sparkContext.broadcast((rows.bins, rows.label))
     tasks = math.ceil(trees / TREES_PER_TASK)
     settings = [(dict(p), [dict(c) for c in cuts]) for p, cuts in settings]
+    partial = rows.rest is not None
+    names = ["setting", "variant", "start", "part", "sums", "counts", *(["tree", "feature", "cut", "left", "value"] if partial else [])]
+    no_tree = (-1, b"", b"", b"", b"") if partial else ()
 
     def votes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bins, label = shared.value
@@ -100,12 +132,15 @@ def out_of_bag(rows: FitRows, settings: Sequence[tuple[dict, Sequence[dict]]], t
                 out = np.flatnonzero(times == 0)
                 count[out] += 1
                 for i, limits in enumerate(cuts):
-                    end = cut_back(tree, **limits)[at[out]]
+                    ends = cut_back(tree, **limits)
+                    end = ends[at[out]]
                     sums[i, out] += tree.total[end] / tree.weight[end]
+                    if partial:
+                        yield pd.DataFrame([(setting, i, -1, part, b"", b"", number, *_packed(tree, ends))], columns=names)
             for start in range(0, len(label), ROWS_PER_BLOCK):
                 block = slice(start, start + ROWS_PER_BLOCK)
-                yield pd.DataFrame([(setting, i, start, part, s[block].tobytes(), count[block].tobytes())
-                                    for i, s in enumerate(sums)], columns=["setting", "variant", "start", "part", "sums", "counts"])
+                yield pd.DataFrame([(setting, i, start, part, s[block].tobytes(), count[block].tobytes(), *no_tree)
+                                    for i, s in enumerate(sums)], columns=names)
 
     def scored(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("part")
@@ -121,11 +156,43 @@ def out_of_bag(rows: FitRows, settings: Sequence[tuple[dict, Sequence[dict]]], t
         return pd.DataFrame(out, columns=["setting", "variant", "trees", "n", "correct"])
 
     n_tasks = tasks * len(settings)
-    return (rows.spark.range(0, n_tasks, 1, n_tasks)
-            .mapInPandas(votes, "setting int, variant int, start long, part int, sums binary, counts binary")
-            .groupBy("setting", "variant", "start").applyInPandas(scored, "setting int, variant int, trees int, n long, correct long")
-            .groupBy("setting", "variant", "trees").agg(F.sum("n").alias("rows_scored"), (F.sum("correct") / F.sum("n")).alias("oob_accuracy"))
-            .orderBy("setting", "variant", "trees").toPandas())
+    voted = rows.spark.range(0, n_tasks, 1, n_tasks).mapInPandas(
+        votes, "setting int, variant int, start long, part int, sums binary, counts binary" + (f", {_TREE}" if partial else ""))
+    if partial:
+        voted = materialize(voted, work_path(rows.spark, "forest_votes", fresh=True))
+    counts = (voted.where("start >= 0").select("setting", "variant", "start", "part", "sums", "counts")
+              .groupBy("setting", "variant", "start").applyInPandas(scored, "setting int, variant int, trees int, n long, correct long")
+              .groupBy("setting", "variant", "trees").agg(F.sum("n").alias("n"), F.sum("correct").alias("correct"))
+              .toPandas())
+    if partial:
+        counts = pd.concat([counts, *(
+            _score_rest(rows.rest, _trees(voted.where((F.col("start") < 0) & (F.col("setting") == s) & (F.col("variant") == v))
+                                          .select("tree", "feature", "cut", "left", "value"))).assign(setting=s, variant=v)
+            for s, (_, cuts) in enumerate(settings) for v in range(len(cuts)))])
+    found = counts.groupby(["setting", "variant", "trees"], as_index=False)[["n", "correct"]].sum()
+    return found.assign(rows_scored=found["n"], oob_accuracy=found["correct"] / found["n"]).drop(columns=["n", "correct"])
+
+
+def _score_rest(rest: DataFrame, trees: list) -> pd.DataFrame:
+    """Rows and right answers after every ``TREES_PER_TASK`` trees: ``trees, n, correct``."""
+    shared = rest.sparkSession.sparkContext.broadcast(trees)
+
+    def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if not len(frame):
+                continue
+            bins = np.frombuffer(b"".join(frame["bins"]), np.uint8).reshape(len(frame), -1)
+            label, total, out = frame["label"].to_numpy() > 0.5, np.zeros(len(frame)), []
+            for i, tree in enumerate(shared.value, 1):
+                total += _probability(tree, bins)
+                if i % TREES_PER_TASK == 0 or i == len(shared.value):
+                    out.append((i, len(frame), int(((total / i > 0.5) == label).sum())))
+            yield pd.DataFrame(out, columns=["trees", "n", "correct"])
+
+    found = (rest.mapInPandas(scored, "trees int, n long, correct long")
+             .groupBy("trees").agg(F.sum("n").alias("n"), F.sum("correct").alias("correct")).toPandas())
+    shared.unpersist()
+    return found
 
 
 def limits_of(p: dict) -> dict:
@@ -164,12 +231,8 @@ class ForestModel:
             if not len(features):
                 return pd.Series([], dtype=float)
             bins, total = to_bins(np.stack(features), edges), np.zeros(len(features))
-            for feature, cut, left, value in trees:
-                node, live = np.zeros(len(bins), np.int64), np.arange(len(bins))
-                while len(live := live[left[node[live]] > 0]):
-                    at = node[live]
-                    node[live] = left[at] + (bins[live, feature[at]] > cut[at])
-                total += value[node]
+            for tree in trees:
+                total += _probability(tree, bins)
             return pd.Series(total / len(trees))
 
         return df.withColumn("probability", probability("features")).withColumn(
@@ -204,13 +267,7 @@ def fit_forest(rows: FitRows, p: dict, seed: int) -> ForestModel:
     def fitted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for number in (int(i) for frame in frames for i in frame["id"]):
             tree, _, _ = _grown(*shared.value, p, seed, number)
-            ends = cut_back(tree, **limits_of(p))
-            kept = np.flatnonzero(ends == np.arange(len(ends)))
-            place = np.cumsum(ends == np.arange(len(ends))) - 1
-            split = (tree.left[kept] > 0) & (ends[tree.left[kept]] == tree.left[kept])
-            left = np.where(split, place[tree.left[kept]], 0)
-            yield pd.DataFrame([(number, tree.feature[kept].astype(np.int32).tobytes(), tree.cut[kept].astype(np.uint8).tobytes(),
-                                 left.astype(np.int32).tobytes(), (tree.total[kept] / tree.weight[kept]).astype(np.float32).tobytes())],
+            yield pd.DataFrame([(number, *_packed(tree, cut_back(tree, **limits_of(p))))],
                                columns=["tree", "feature", "cut", "left", "value"])
 
     trees = int(p["trees"])
