@@ -38,6 +38,20 @@ def test_measures_match_brute_force(spark):
     assert quality_rules.keep_good(docs.limit(0), "quality_report").count() == 0
 
 
+def test_clean_texts_of_other_scripts_stay(spark):
+    # Made-up words from letters of each script.
+    def text(letters, size, n=80):
+        rng = random.Random(letters)
+        return " ".join("".join(rng.choices(letters, k=size)) for _ in range(n))
+    cyrillic, han, thai = "абвгдежзиклмнопрст", "天地人山水火木金土日月星雨雪風花", "กขคงจฉชซดตถทนบปผพมยรลวสหอ"
+    texts = [text(cyrillic, 6) + " NATO", text(han, 30), text(thai, 45), text(cyrillic, 25),
+             text(cyrillic.upper(), 6), text("abcdefghijk0123456789", 60), text(han, 5) + " " + "x1y2" * 2000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    judged, name = quality_rules.judge_quality(docs)
+    got = {r.doc_id: r.failed_rule for r in judged.select("doc_id", f"{name}.*").collect()}
+    assert got == {0: None, 1: None, 2: None, 3: None, 4: "shouting", 5: "odd_word_length", 6: "odd_word_length"}
+
+
 def test_compression_separates_held_out_texts(spark):
     noise = lambda seed: " ".join(random.Random(seed).choice(["###", "%%%", "!!", "&&&"]) + w.upper() for w in prose(seed, 90).split())
     rows = [(i, prose(i, 90) if i % 2 else noise(i), i % 2) for i in range(400)]

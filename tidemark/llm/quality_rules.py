@@ -12,6 +12,7 @@ rule. Repeated rows are judged alike, and other columns pass through unread.
 
 from __future__ import annotations
 
+import re
 import time
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -28,6 +29,10 @@ from tidemark.llm.words import WordCutter, combine, per_text, small_batches
 SYMBOLS = b"#*$%&|<>"
 UPPER = bytes(range(65, 91))
 LETTERS = UPPER + bytes(range(97, 123))
+ASCII = bytes(range(128))
+#: Characters of scripts that put no spaces between words: Thai to Myanmar, Khmer, Tai, Balinese, Javanese, Chinese, Japanese.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u1b00-\u1b7f\u2e80-\u31ff\u3400-\u4dbf"
+                      "\u4e00-\u9fff\ua980-\ua9ff\uaa60-\uaa7f\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff]+")
 SAMPLE_ROWS = 1000
 REPORT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "base_failed boolean, kept boolean, failed_rule string")
@@ -46,9 +51,10 @@ def many_symbols(text: bytes, n_words: int) -> bool:
 
 
 def shouting(text: bytes, n_words: int) -> bool:
-    """More than half of the letters A-Z, a-z are capitals."""
-    letters = len(text) - len(text.translate(None, LETTERS))
-    return 2 * (len(text) - len(text.translate(None, UPPER))) > letters > 0
+    """More than half of the letters, of any script, are capitals."""
+    others = text.translate(None, ASCII).decode(errors="replace")
+    letters = len(text) - len(text.translate(None, LETTERS)) + sum(map(str.isalpha, others))
+    return 2 * (len(text) - len(text.translate(None, UPPER)) + sum(map(str.isupper, others))) > letters > 0
 
 
 def many_exclamations(text: bytes, n_words: int) -> bool:
@@ -62,8 +68,11 @@ def one_word_rules(text: bytes, n_words: int) -> bool:
 
 
 def odd_word_length(text: bytes, n_words: int) -> bool:
-    """Words have more than 40 bytes on average: encoded data or text without spaces."""
-    return len(text) > 41 * n_words
+    """Words have more than 40 characters on average: encoded data or text without spaces.
+
+    Characters of scripts that are written without spaces do not count.
+    """
+    return len(text) > 41 * n_words and len(UNSPACED.sub("", text.decode(errors="replace"))) > 41 * n_words
 
 
 RULES = (Rule("many_symbols", many_symbols), Rule("shouting", shouting),
