@@ -93,3 +93,13 @@ def test_links_in_pages(spark):
     page = spark.createDataFrame([("http://a.com/b", html), ("http://a.com/", None)], "url string, html string")
     found = [r[0] for r in page.select(url_filter.page_links(F.col("url"), F.col("html"))).collect()]
     assert found[0] == ["http://a.com/c", "http://x.org/d"] and not found[1]
+
+
+def test_relative_links_start_from_the_page_folder(spark):
+    html = '<link rel="canonical" href="%s"><meta http-equiv=refresh content="0; url=%s">'
+    rows = [("http://a.com/x/y/p.html?q=1", html % ("../a", "new.html")), ("http://a.com", html % ("./b/", "../../c?u=http://z.org/")),
+            ("http://a.com/x/p", html % ("?page=2", "mailto:me")), ("no scheme", html % ("a", "b"))]
+    found = [r[0] for r in spark.createDataFrame(rows, "url string, html string").coalesce(1)
+             .select(url_filter.page_links(F.col("url"), F.col("html"))).collect()]
+    assert found == [["http://a.com/x/a", "http://a.com/x/y/new.html"], ["http://a.com/b/", "http://a.com/c?u=http://z.org/"],
+                     ["http://a.com/x/p?page=2"], []]

@@ -63,6 +63,18 @@ def address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, path, F.when(kept != "", F.concat(F.lit("?"), kept)).otherwise("")))
 
 
+def resolved(url: Column, target: Column) -> Column:
+    """``target``, relative to the folder of ``url``, as an absolute URL; null if ``url`` has no host."""
+    site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]+", 0)
+    own = F.regexp_extract(target, r"^[^?#]*", 0)
+    folder = F.regexp_extract(path_of(url), r"(?s)^.*/", 0)
+    parts = F.split(F.regexp_replace(F.concat(folder, own), r"^/", ""), "/")
+    steps = F.aggregate(parts, F.array().cast("array<string>"), lambda done, x: F.when(
+        x == "..", F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0)))).when(x == ".", done).otherwise(F.concat(done, F.array(x))))
+    path = F.when(own == "", path_of(url)).otherwise(F.concat(F.lit("/"), F.array_join(steps, "/")))
+    return F.when(site != "", F.concat(site, path, F.regexp_extract(target, r"[?#].*$", 0)))
+
+
 def page_links(url: Column, html: Column) -> Column:
     """Targets of a page's canonical link and of its refresh redirect, as absolute URLs."""
     tag = lambda pattern: F.regexp_extract(html, pattern, 0)
@@ -70,7 +82,8 @@ def page_links(url: Column, html: Column) -> Column:
     canonical = value(tag(r"""(?i)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>"""), r"""(?i)\bhref\s*=\s*["']?([^"'\s>]+)""")
     refresh = value(tag(r"""(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>"""), r"""(?i)\burl\s*=\s*["']?([^"'\s>]+)""")
     site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
-    absolute = lambda x: F.when(x.startswith("//"), F.concat(F.lit("http:"), x)).when(x.startswith("/"), F.concat(site, x)).otherwise(x)
+    absolute = lambda x: F.when(x.startswith("//"), F.concat(F.lit("http:"), x)).when(x.startswith("/"), F.concat(site, x)).when(
+        (x == "") | x.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), x).otherwise(resolved(url, x))
     return F.filter(F.array(absolute(canonical), absolute(refresh)), lambda x: x.contains("://"))
 
 
