@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import WordCutter, small_batches
+from tidemark.llm.words import WordCutter, ranges, small_batches
 
 WINDOW = 2048
 GROUP_TOKENS = 2_000_000
@@ -37,12 +37,6 @@ CACHED_UNITS = 400_000
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The positions ``start, start + 1, ...`` of each range, one range after another."""
-    stops = np.cumsum(sizes)
-    return np.arange(stops[-1] if len(stops) else 0) + np.repeat(starts - (stops - sizes), sizes)
-
-
 class TextEncoder:
     """Token ids of whole texts; each different word is encoded once.
 

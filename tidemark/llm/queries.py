@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup, language_id, near_dedup, ngram_scoring, packing, quality_classifier, quality_rules, source_mixing, url_filter
+from tidemark.llm import exact_dedup, language_id, lexical_search, near_dedup, ngram_scoring, packing, quality_classifier, quality_rules, source_mixing, url_filter
 from tidemark.llm.tables import fold_of
 from tidemark.sources.tables import read_parquet_table
 
@@ -78,3 +78,8 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
     return ngram_scoring.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def search_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.rank(read_parquet_table(spark, root, "documents"), read_parquet_table(spark, root, "benchmark"))

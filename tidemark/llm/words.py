@@ -1,14 +1,14 @@
 """Words of whole text batches as NumPy arrays.
 
 A word is a run of bytes other than ASCII white space (space, tab to carriage
-return), so a batch of texts is cut without a Python object for each word. Every
+return), or other than the separators given, so a batch of texts is cut without a Python object for each word. Every
 word gets a 64-bit fingerprint that depends on its bytes alone: a random value
 per byte, weighted by powers of an odd number and summed modulo 2**64.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -70,16 +70,22 @@ class Words(NamedTuple):
     at: np.ndarray
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions ``start, start + 1, ...`` of each range, one range after another."""
+    stops = np.cumsum(sizes)
+    return np.arange(stops[-1] if len(stops) else 0) + np.repeat(starts - (stops - sizes), sizes)
+
+
 class WordCutter:
     """Cuts and fingerprints words; with ``lower``, letters A-Z count as a-z."""
 
-    def __init__(self, lower: bool):
+    def __init__(self, lower: bool, separators: Iterable[int] = SPACES):
         with np.errstate(over="ignore"):
             self.values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_ODD))
         if lower:
             self.values[65:91] = self.values[97:123]
         self.space = np.zeros(256, bool)
-        self.space[list(SPACES)] = True
+        self.space[list(separators)] = True
         self._grow(2 * BLOCK)
 
     def _grow(self, size: int) -> None:
