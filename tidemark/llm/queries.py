@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import exact_dedup, language_id, lexical_search, near_dedup, ngram_scoring, packing, quality_classifier, quality_rules, source_mixing, url_filter
+from tidemark.llm import exact_dedup, language_id, lexical_search, license_scan, near_dedup, ngram_scoring, packing, quality_classifier, quality_rules, source_mixing, url_filter
 from tidemark.llm.tables import fold_of
 from tidemark.sources.tables import read_parquet_table
 
@@ -83,3 +83,18 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
 def search_benchmark(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return lexical_search.rank(read_parquet_table(spark, root, "documents"), read_parquet_table(spark, root, "benchmark"))
+
+
+def scan_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and notices in every document.
+
+    The score is the largest share of a notice that a document holds; a phrase alone counts half.
+    """
+    found = license_scan.scan(read_parquet_table(spark, root, "documents"))
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    share = F.coalesce(F.array_max(F.transform("spans", lambda s: s["share"])), F.lit(0.0))
+    return found.select(
+        "doc_id", "n_words", F.col("phrases.n").alias("n_base"), F.col("phrases.first").alias("first_word"),
+        F.col("phrases.last").alias("last_word"), joined(F.col("phrases.labels")).alias("base_labels"),
+        joined(F.concat("phrases.labels", F.transform("spans", lambda s: s["label"]))).alias("labels"),
+        F.greatest(share, F.when(F.col("phrases.n") > 0, 0.5).otherwise(0.0)).alias("score"))
