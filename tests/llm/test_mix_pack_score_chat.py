@@ -41,9 +41,8 @@ def test_hypergeometric_draws_follow_the_distribution(spark):
 
 def test_pieces_restore_every_text(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rng = random.Random(4)
-    odd = ["a", " ", "  ", "\n", "'s", "é", "漢", " ", "　", ".", "<|endoftext|>", "Word", "7"]
+    odd = ["a", " ", "  ", "\n", "'s", "é", "漢", " ", "　", ".", "<|endoftext|>", "Word", "7", "’", "\u00a0", "\u2003", "<|", "–"]
     texts = [None, "", " ", *("".join(rng.choices(odd, k=rng.randrange(1, 60))) for _ in range(300)), "long text, " * 9000]
     pieces = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()
     own, sequences = defaultdict(list), defaultdict(list)
@@ -60,6 +59,23 @@ def test_pieces_restore_every_text(spark):
         assert ends[-1] <= 2048 and ends[-1] & (ends[-1] - 1) == 0
 
 
+def test_encoder_memory_stays_bounded(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")) as file:
+        encoder = packing.TextEncoder(file.read())
+    monkeypatch.setattr(packing, "CACHED_UNITS", 2000)
+    monkeypatch.setattr(packing, "CACHED_IDS", 20_000)
+    sizes = []
+    for i in range(60):
+        # Curly apostrophes are no white space; no-break spaces and wide gaps are kept apart.
+        texts = [f"it’s{i}-{j} a\u00a0b{j % 2 * ' '}  c" + " word" * 50 for j in range(100)]
+        raw = np.frombuffer("".join(texts).encode(), np.uint8)
+        encoder.encode(raw, np.cumsum([0, *(len(t.encode()) for t in texts)]))
+        sizes.append((len(encoder.known), sum(map(len, encoder.ids))))
+    assert max(k for k, _ in sizes) < 2500 and max(n for _, n in sizes) < 30_000
+    raw = np.frombuffer("it’s here".encode(), np.uint8)
+    assert not len(encoder._odd_texts(raw, np.array([0, len(raw)])))
+
+
 def test_base_score_is_exact_and_the_model_learns_pairs(spark):
     rng = random.Random(6)
     follow = {w: rng.choice("abcdefghij") for w in "abcdefghij"}

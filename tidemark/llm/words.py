@@ -31,7 +31,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All UTF-8 bytes of a string column and the offset of each text; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.fill_null("").cast(pa.large_string())
+    column = (column.fill_null("") if column.null_count else column).cast(pa.large_string())
     _, offsets, data = column.buffers()
     if len(column) == 0 or data is None:
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)
