@@ -7,9 +7,10 @@ count back, within a factor of ``BASE``. The probability of a word after another
 the pair's share, smoothed with the single word's.
 
 The filter is broadcast, so its size is bounded: beyond ``FILTER_BYTES`` the lowest
-levels are left out, and the counts of n-grams that are this rare stay in a table and
-are looked up by a join. Counting takes in every training text, and the exact counts
-of words stay in that table too: beside the model's score, each text gets the score of
+levels are left out. N-grams that are this rare are looked up by a join with the table
+of all counts. Only the counts that enter the filter are gathered by slice, so its
+bound holds for the tasks that build it too. Counting takes in every training text:
+beside the model's score, each text gets the score of
 plain add-one word frequencies. There, words too rare to be broadcast
 (``FREQUENT_WORDS``) are looked up by the same join.
 
@@ -20,7 +21,7 @@ empty and has that token only. Repeated rows are scored, and learned from, each.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +38,7 @@ LEVELS = 64
 HASHES = 5
 BITS = 10               # per entry; about one probe in a hundred hits by chance
 SLICES = 1024           # parts of the filter, by the n-gram's leading bits
-FILTER_BYTES = 256 << 20
+FILTER_BYTES = 48 << 20
 FREQUENT_WORDS = 1 << 20
 PRIOR = 1000.0           # weight of single words against pairs, in counts
 GATHERED = 2_000_000    # n-grams counted in a task before they are passed on
@@ -50,45 +51,43 @@ TYPICAL = [math.sqrt(math.ceil(BASE ** j) * (math.ceil(BASE ** (j + 1)) - 1)) fo
 
 
 class CountFilter:
-    """Quantised counts of n-grams; ``parts`` has slice, level and packed bits.
+    """Quantised counts of n-grams from level ``lowest`` on; rarer ones are not in it.
 
-    ``lowest`` is the first level that each slice has; rarer n-grams are not in it.
+    ``parts`` yields slice, level and packed bits, ``size`` bytes in all.
     """
 
-    def __init__(self, parts: list[tuple[int, int, bytes]]):
-        self.levels = sorted({p[1] for p in parts})
-        self.bits = np.frombuffer(b"".join(p[2] for p in parts) or b"\0", np.uint8)
+    def __init__(self, lowest: int, size: int, parts: Iterable[tuple[int, int, bytes]]):
+        self.lowest = lowest
+        self.bits = np.zeros(max(size, 1), np.uint8)
         self.start = np.zeros((LEVELS, SLICES), np.int64)
         self.size = np.zeros((LEVELS, SLICES), np.uint64)
-        self.lowest = np.zeros(SLICES, np.int64)
-        for part, level, _ in sorted(parts, reverse=True):
-            self.lowest[part] = level
         at = 0
         for part, level, bits in parts:
+            self.bits[at:at + len(bits)] = np.frombuffer(bits, np.uint8)
             self.start[level, part], self.size[level, part] = at, 8 * len(bits)
             at += len(bits)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Approximate count of each n-gram, 0 if it is not in the filter."""
         out, alive = np.zeros(len(keys)), np.arange(len(keys))
-        for level in self.levels:
+        for level in range(self.lowest, LEVELS):
             key = keys[alive]
             part = (key >> np.uint64(54)).astype(np.int64)
             size, start = self.size[level, part], self.start[level, part]
-            below, hit = level < self.lowest[part], size > 0
+            hit = size > 0
             for i in range(HASHES):
                 at = probe(key, level, i) % np.maximum(size, np.uint64(1))
                 byte = self.bits[np.minimum(start + (at >> np.uint64(3)).astype(np.int64), len(self.bits) - 1)]
                 hit &= (byte >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            out[alive[hit]] = TYPICAL[level]
-            alive = alive[hit | below]
+            alive = alive[hit]
+            out[alive] = TYPICAL[level]
             if not len(alive):
                 break
         return out
 
-    def unsure(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Which n-grams that the filter misses may be among those left out of it."""
-        return (counts == 0) & (self.lowest[(keys >> np.uint64(54)).astype(np.int64)] > 0)
+    def unsure(self, counts: np.ndarray) -> np.ndarray:
+        """Which n-grams, by their ``counts`` here, may be among those left out of the filter."""
+        return (counts == 0) & (self.lowest > 0)
 
 
 class NgramModel(NamedTuple):
@@ -121,8 +120,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def counted() -> pa.RecordBatch:
         keys, n = np.unique(np.concatenate(waiting) if waiting else np.zeros(0, np.uint64), return_counts=True)
-        return pa.record_batch([pa.array((keys >> np.uint64(54)).astype(np.int32)), pa.array(keys.view(np.int64)),
-                                pa.array(n.astype(np.int64))], ["part", "key", "n"])
+        return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
 
     for _, raw, at in small_batches(batches):
         tokens, _, pairs, first = token_keys(cutter, raw, at)
@@ -134,64 +132,55 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield counted()
 
 
-def _build(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Build the filter's slices from all counts of a partition; pass on counts of words and of pairs left out."""
-    names = ["key", "n", "part", "level", "bits"]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+def level_of(n: Column) -> Column:
+    """Level of a count on the logarithmic scale."""
+    return F.floor(F.ln(n) / math.log(BASE) + 1e-9).cast("int")
 
-    def passed(key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(key.view(np.int64)), pa.array(n), *(pa.nulls(len(key), k) for k in kinds[2:])], names)
 
-    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for batch in batches:
-        key, n = batch.column("key").to_numpy().view(np.uint64), batch.column("n").to_numpy()
-        word = key & np.uint64(1) == 0
-        yield passed(key[word], n[word])
-        keys.append(key)
-        counts.append(n)
-    key, count = np.concatenate(keys), np.concatenate(counts)
+def _slices(batches: Iterator[pa.RecordBatch], lowest: int) -> Iterator[pa.RecordBatch]:
+    """Build the filter's slices whose n-grams a partition holds."""
+    rows = [(b.column("key").to_numpy().view(np.uint64), b.column("level").to_numpy()) for b in batches]
+    if not rows:
+        return
+    key, level = (np.concatenate(x) for x in zip(*rows))
     order = np.argsort(key)
-    key, count = key[order], count[order]
-    level = np.floor(np.log(count) / math.log(BASE) + 1e-9).astype(np.int8)
+    key, level = key[order], level[order]
     part = key >> np.uint64(54)
     for s in np.unique(part):
-        rows = slice(*np.searchsorted(part, [s, s + np.uint64(1)]))
-        sizes = -(-np.bincount(level[rows])[::-1].cumsum()[::-1] * BITS // 8)
-        # The lowest level from which on the slice fits its bound; one above all levels if none does.
-        lowest = int((sizes[::-1].cumsum() > slice_bytes).sum())
-        rare = (level[rows] < lowest) & (key[rows] & np.uint64(1) == 1)
-        if rare.any():
-            yield passed(key[rows][rare], count[rows][rare])
-        for j in range(lowest, max(len(sizes), lowest + 1)):
-            own = key[rows][level[rows] >= j]
-            flags = np.zeros(-(-len(own) * BITS // 8) * 8, bool)
-            for i in range(HASHES if len(own) else 0):
-                flags[probe(own, j, i) % np.uint64(len(flags))] = True
-            yield pa.record_batch([pa.nulls(1, kinds[0]), pa.nulls(1, kinds[1]), pa.array([int(s)], kinds[2]),
-                                   pa.array([j], kinds[3]), pa.array([np.packbits(flags, bitorder="little").tobytes()], kinds[4])], names)
+        own = slice(*np.searchsorted(part, [s, s + np.uint64(1)]))
+        for j in range(lowest, int(level[own].max()) + 1):
+            entered = key[own][level[own] >= j]
+            flags = np.zeros(len(entered) * BITS // 8 * 8 + 8, bool)
+            for i in range(HASHES):
+                flags[probe(entered, j, i) % np.uint64(len(flags))] = True
+            yield pa.record_batch([pa.array([int(s)], pa.int32()), pa.array([j], pa.int32()),
+                                   pa.array([np.packbits(flags, bitorder="little").tobytes()])], ["part", "level", "bits"])
 
 
 def fit(texts: DataFrame, text: str = "text", filter_bytes: int = FILTER_BYTES) -> NgramModel:
     """Count all words and pairs of ``texts`` and build the filter."""
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _build(batches, filter_bytes // SLICES)
-
-    counts = (texts.select(F.col(text).alias("text")).mapInArrow(_count, "part int, key long, n long")
-              .repartition("part").groupBy("part", "key").agg(F.sum("n").alias("n")).select("key", "n"))
-    table = stored(counts.mapInArrow(build, "key long, n long, part int, level int, bits binary"), "ngram_counts")
-    ngrams = table.where("key is not null").select("key", "n")
-    words = ngrams.where("key % 2 = 0")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    parts = table.where("level is not null").select("part", "level", "bits").collect()
-    # The most frequent words, by powers of two of their count, as many as fit.
-    steps = dict(words.groupBy(F.floor(F.log2("n"))).count().collect())
-    often = min((j for j in steps if sum(v for k, v in steps.items() if k >= j) <= FREQUENT_WORDS), default=63)
-    frequent = words.where(F.floor(F.log2("n")) >= often).toArrow()
+    counts = texts.select(F.col(text).alias("text")).mapInArrow(_count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counts = stored(counts.withColumn("level", level_of(F.col("n"))), "ngram_counts")
+    word = F.col("key") % 2 == 0
+    steps = np.zeros((LEVELS + 1, 3), np.int64)     # n-grams, words and tokens by level
+    for level, *own in counts.groupBy("level").agg(F.count(F.lit(1)), F.count_if(word), F.sum(F.when(word, F.col("n")).otherwise(0))).collect():
+        steps[level] = own
+    from_level = steps[::-1].cumsum(axis=0)[::-1]   # the same for each level and all above
+    # An n-gram has an entry at every level up to its own; each slice and level rounds up by a byte.
+    size = (from_level[:, 0] * BITS // 8 + SLICES * (from_level[:, 0] > 0))[::-1].cumsum()[::-1]
+    lowest = int(np.argmax(size <= filter_bytes))
+    head = counts.where(F.col("level") >= lowest).select("key", "level").repartition(F.shiftrightunsigned("key", 54))
+    parts = stored(head.mapInArrow(lambda batches: _slices(batches, lowest), "part int, level int, bits binary"), "ngram_filter")
+    total = parts.agg(F.sum(F.length("bits"))).first()[0] or 0
+    often = int(np.argmax(from_level[:, 1] <= FREQUENT_WORDS))
+    frequent = counts.where(word & (F.col("level") >= often)).select("key", "n").toArrow()
     keys, n = frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     order = np.argsort(keys)
-    counts = CountFilter(sorted((p.part, p.level, bytes(p.bits)) for p in parts))
-    shared = texts.sparkSession.sparkContext.broadcast((counts, keys[order], n[order]))
-    return NgramModel(ngrams, int(tokens), int(distinct), not counts.lowest.any(), shared)
+    # One part of the filter at a time passes through the driver.
+    filter_ = CountFilter(lowest, total, parts.coalesce(16).toLocalIterator())
+    shared = texts.sparkSession.sparkContext.broadcast((filter_, keys[order], n[order]))
+    ngrams = counts.where(word | (F.col("level") < lowest)).select("key", "n")
+    return NgramModel(ngrams, int(steps[:, 2].sum()), int(steps[:, 1].sum()), lowest == 0, shared)
 
 
 def score(docs: DataFrame, model: NgramModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -229,7 +218,7 @@ def score(docs: DataFrame, model: NgramModel, key: str = "doc_id", text: str = "
             row += n
             if not whole:
                 # Tokens with a count to look up are scored after the join, once for each pair of a text.
-                seek = [counts.unsure(x, c)[i] for x, c, i in ((pair, of_pair, both), (word, of_word, which), (context, of_context, after))]
+                seek = [counts.unsure(c)[i] for c, i in ((of_pair, both), (of_word, which), (of_context, after))]
                 late = np.flatnonzero(seek[0] | seek[1] | seek[2])
                 log[late] = 0
                 _, one, times = np.unique(owner[late] * len(pair) + both[late], return_index=True, return_counts=True)
@@ -278,8 +267,7 @@ def score(docs: DataFrame, model: NgramModel, key: str = "doc_id", text: str = "
 
 def _looked_up_chance(total: int, distinct: int) -> Column:
     """Probability of a pair from its lines: counts that the filter knows, and ``n`` for those looked up."""
-    level = F.floor(F.ln("n") / math.log(BASE) + 1e-9).cast("int")
-    found = F.when(F.col("n").isNotNull(), F.element_at(F.array(*map(F.lit, TYPICAL)), level + 1)).otherwise(0.0)
+    found = F.when(F.col("n").isNotNull(), F.element_at(F.array(*map(F.lit, TYPICAL)), level_of(F.col("n")) + 1)).otherwise(0.0)
     of_pair, of_word, of_context = (
         F.sum(F.when((F.col("role") == i) & (F.col(c) == 0), found).otherwise(F.col(c)))
         for i, c in enumerate(("of_pair", "of_word", "of_context")))
