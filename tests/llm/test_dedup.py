@@ -41,8 +41,9 @@ def test_equal_texts_form_one_group(odd_docs):
 
 
 def test_one_row_of_each_group_stays(odd_docs):
-    kept = exact_dedup.keep_one(odd_docs.drop("__key"))
-    assert kept.columns == ["doc_id", "text", "source"]
+    docs = odd_docs.withColumnsRenamed({"source": "own", "__key": "print"})
+    kept = exact_dedup.keep_one(docs)
+    assert kept.columns == ["doc_id", "text", "own", "print"]
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 2, 3, 4, 6, 8, 9]
 
 
@@ -81,6 +82,36 @@ def test_near_groups_match_brute_force(spark):
     assert sorted(r.doc_id for r in stay.collect() if r.doc_id is not None) == sorted({root(i) for i in texts})
 
 
+def test_texts_of_one_key_are_judged_apart(spark):
+    long = [" ".join(words(i, 80)) for i in range(3)]
+    # Made-up rows: one key with two texts, one of them twice, and a near copy under another key.
+    rows = [(1, long[0], "a"), (1, long[1], "a"), (1, long[1], "a"), (2, long[1] + " end", "b"), (None, long[2], "c"), (None, long[2], "c"), (3, None, None), (3, "", "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, own string")
+    kept = near_dedup.keep_one(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted([(1, long[0]), (1, long[1]), (0, long[2]), (3, "")])
+
+
+def test_groups_of_heavily_edited_copies_match_brute_force(spark):
+    rng = random.Random(9)
+    base, texts = words(3, 150), []
+    for i in range(240):
+        copy = list(base)
+        for _ in range(rng.randrange(0, 26)):
+            at = rng.randrange(len(copy))
+            copy[at:at + rng.choice([0, 1, 1, 2])] = [f"w{rng.random()}"] * rng.choice([0, 1, 1])
+        texts.append(" ".join(copy))
+    sets = [{tuple(w[j:j + 5]) for j in range(len(w) - 4)} for w in map(str.split, texts)]
+    label = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if label[a] != label[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    got = near_dedup.near_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(set(label)) > 20 and {r.doc_id: r.component_id for r in got} == dict(enumerate(label))
+
+
 def test_components_of_chain_star_and_loop(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -26,7 +26,9 @@ def test_mix_reaches_targets(spark):
         target[r.source_size] = r.target
     assert abs(sum(target.values()) - 1.5 * size) < 1e-6 * size
     assert all(t <= 2 * s + 1e-9 and abs(taken[s] - t) <= 0.02 * t for s, t in target.items())
-    copies = Counter(r.doc_id for r in source_mixing.mix(docs).collect())
+    mixed = source_mixing.mix(docs.selectExpr("*", "doc_id as key", "'x' as __block", "1 as shard"))
+    assert mixed.columns == [*docs.columns, "key", "__block", "shard"] and mixed.where("__block <> 'x' or shard <> 1").isEmpty()
+    copies = Counter(r.doc_id for r in mixed.collect())
     assert sum(copies.values()) == sum(len(r.shards) for r in report)
     assert source_mixing.mixing_report(docs.limit(0)).count() == 0
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import ascii_lower, stored
+from tidemark.llm.tables import ascii_lower, keep_rows, stored
 
 #: A chunk ends at the first line or sentence end after 1,024 characters, or at 8,192.
 CHUNK = r"(?s).{1024,8191}?[\n.!?]|.{1,8192}"
@@ -61,10 +61,5 @@ def exact_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
 
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each group of equal texts, with the columns of ``docs``."""
-    name = lambda c: F.coalesce(c.cast("string"), F.lit(""))  # a null key joins too
-    kept = (exact_groups(docs, key, text).where("kept")
-            .select(name(F.col(key)).alias("__key"), F.col("text_sha256").alias("__digest")))
-    marked = docs.withColumns({"__key": name(F.col(key)), "__digest": text_digest(F.col(text))})
-    # The join leaves rows of one key and text side by side; the first of them stays.
-    return (marked.join(kept, ["__key", "__digest"], "left_semi")
-            .dropDuplicates(["__key", "__digest"]).drop("__key", "__digest"))
+    judged = exact_groups(docs, key, text).select(F.col(key).alias("key"), F.col("text_sha256").alias("digest"), "kept")
+    return keep_rows(docs, key, text_digest(F.col(text)), judged)

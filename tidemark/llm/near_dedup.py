@@ -21,12 +21,15 @@ grows fourfold each round, until no bucket is left. So a group of copies costs a
 one comparison per document, while every pair that shares a bucket is compared or
 joined already. Documents with equal sets are one node throughout.
 
-*Bound.* Two documents share at most the shingles that each has in common with any
-other candidate. Pairs for which that is too few to be linked are never formed, so
-copies edited too heavily to be linked don't meet all the others of their group.
-
-A null or empty text, or one without words, is linked with nothing. Rows that share
-a key are one document. A row without a key is linked with nothing.
+*Bounds.* Two documents share at most the shingles that each has in common with any
+other candidate. And once all members of a bucket were compared with one hub, each is
+known by its differences from it: what it lacks and what it has beyond. Two members can
+only be linked if they share enough of these differences, which texts edited apart from
+each other don't. Pairs that these bounds rule out are never formed, and members
+that can be linked with none of the others leave the bucket.
+
+A null or empty text, or one without words, is linked with nothing. So is a row without
+a key. Rows that share a key are judged each by their own text.
 """
 
 from __future__ import annotations
@@ -35,11 +38,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import stored
+from tidemark.llm.tables import keep_rows, stored
 from tidemark.llm.words import WordCutter, Words, combine, mix, small_batches
 
 SHINGLE_WORDS = 5
@@ -106,19 +109,19 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = mix(bands * np.uint64(_STEP) + sketch[:, i::BAND])
         offsets = pa.array(np.arange(n + 1) * (BINS // BAND), pa.int32())
         yield pa.record_batch([
-            batch.column("key"), pa.array(np.diff(limits)),
+            batch.column("key"), batch.column("digest"), pa.array(np.diff(limits)),
             pa.array([x.tobytes() for x in _sums(prints, limits)], pa.binary()),
             pa.ListArray.from_arrays(offsets, pa.array(bands.ravel().view(np.int64))),
             pa.array([x.tobytes() for x in (sketch & np.uint64(0xFFFF)).astype(np.uint16)], pa.binary())],
-            ["key", "n_shingles", "set_key", "bands", "sketch"])
+            ["key", "digest", "n_shingles", "set_key", "bands", "sketch"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     cutter = WordCutter(lower=True)
     for batch, raw, at in small_batches(batches):
         prints, limits = shingle_sets(cutter.cut(raw, at))
-        yield pa.record_batch([batch.column("key"), pa.array(
-            [prints[limits[i]:limits[i + 1]].tobytes() for i in range(len(limits) - 1)], pa.binary())], ["key", "shingles"])
+        yield pa.record_batch([batch.column("key"), pa.array([x.tobytes() for x in _sums(prints, limits)], pa.binary()), pa.array(
+            [prints[limits[i]:limits[i + 1]].tobytes() for i in range(len(limits) - 1)], pa.binary())], ["key", "set_key", "shingles"])
 
 
 def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,16 +133,13 @@ def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _common(sets: DataFrame, kind: str) -> DataFrame:
-    """Per node: ``size`` of its set, and ``common``, how many of it other nodes may have too."""
-    alone = (sets.select("node", "shingles").mapInArrow(_each_shingle, f"node {kind}, shingle long")
+    """Per node: ``size`` of its set, and ``common``, how many of it other nodes have too."""
+    alone = (sets.mapInArrow(_each_shingle, f"node {kind}, shingle long")
              .groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node"))
              .where("n = 1").groupBy("node").agg(F.count(F.lit(1)).alias("alone")))
-    # A key that came with several texts has several sets; its pairs are all formed.
-    sizes = sets.groupBy("node").agg(F.count(F.lit(1)).alias("sets"), F.max(F.length("shingles") / 8).cast("long").alias("size"))
-    single = F.col("sets") == 1
-    return sizes.join(alone, "node", "left").select(
-        "node", F.when(single, F.col("size")).otherwise(0).alias("size"),
-        F.when(single, F.col("size") - F.coalesce("alone", F.lit(0))).otherwise(1 << 40).alias("common"))
+    size = (F.length("shingles") / 8).cast("long")
+    return sets.select("node", size.alias("size")).join(alone, "node", "left").select(
+        "node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
 
 
 def _alike_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,25 +148,46 @@ def _alike_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= LEAST_SHARE))
 
 
-def _alike_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        linked = []
+        both, linked = [], []
         for a, b in zip(batch.column("set_a"), batch.column("set_b")):
             x, y = (np.frombuffer(v.as_py(), np.uint64) for v in (a, b))
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            linked.append(100 * both >= MIN_SIMILARITY * (len(x) + len(y) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            both.append(len(np.intersect1d(x, y, assume_unique=True)))
+            linked.append(100 * both[-1] >= MIN_SIMILARITY * (len(x) + len(y) - both[-1]))
+        yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(both, pa.int64()), pa.array(linked, pa.bool_())],
+                              ["a", "b", "both", "linked"])
+
 
+def _compared(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, kind: str) -> DataFrame:
+    """``pairs`` of nodes with ``both``, the size of what they share, and whether they are ``linked``.
 
-def _links(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, kind: str) -> DataFrame:
-    """Those ``pairs`` of nodes whose sets are similar enough."""
+    Pairs with quite different sketches are left out, unless marked ``full``.
+    """
     schema = f"a {kind}, b {kind}"
     of = lambda table, column, side: table.select(F.col("node").alias(side), F.col(column[0]).alias(column[1] + side))
-    near = (pairs.join(of(sketches, ("sketch", "sketch_"), "a"), "a").join(of(sketches, ("sketch", "sketch_"), "b"), "b")
-            .mapInArrow(_alike_sketches, schema))
-    near = stored(near.distinct(), "near_dedup_pairs")
-    return (near.join(of(sets, ("shingles", "set_"), "a"), "a").join(of(sets, ("shingles", "set_"), "b"), "b")
-            .mapInArrow(_alike_sets, schema))
+    pairs = stored(pairs.groupBy("a", "b").agg(F.max("full").alias("full")), "near_dedup_pairs")
+    near = (pairs.where("not full").join(of(sketches, ("sketch", "sketch_"), "a"), "a").join(of(sketches, ("sketch", "sketch_"), "b"), "b")
+            .mapInArrow(_alike_sketches, schema)).union(pairs.where("full").select("a", "b"))
+    return stored(near.join(of(sets, ("shingles", "set_"), "a"), "a").join(of(sets, ("shingles", "set_"), "b"), "b")
+                  .mapInArrow(_overlaps, schema + ", both long, linked boolean"), "near_dedup_compared")
+
+
+def _bounded(places: DataFrame, compared: DataFrame) -> DataFrame:
+    """Add to each member of a bucket ``need`` and ``room``, from its differences to the bucket's ``first`` hub.
+
+    Let H be the hub's set. A member lacks ``d`` of it, has ``u`` beyond it, and shares at most
+    ``c`` of these differences with anyone. Two members are similar enough if they share
+    ``s`` differences with 14 s >= need + need', where need = 8 d + 6 u - |H|. As s is at
+    most either member's c, each one's need must be within the other's room, 14 c - need.
+    Members whom nobody in the bucket can meet are left out.
+    """
+    lacks, beyond = F.col("first.size") - F.col("both"), F.col("size") - F.col("both")
+    need = 8 * lacks + 6 * beyond - F.col("first.size")
+    told = (places.join(compared.select("a", "b", "both"), (F.least("node", "first.node") == F.col("a")) & (F.greatest("node", "first.node") == F.col("b")))
+            .select("node", "bucket", "size", "common", need.alias("need"), (14 * (lacks + F.col("common") - F.col("both")) - need).alias("room")))
+    limits = told.groupBy("bucket").agg(F.min("need").alias("least_need"), F.max("room").alias("most_room"))
+    return told.join(limits, "bucket").where("need <= most_room and room >= least_need").drop("least_need", "most_room")
 
 
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -175,61 +196,69 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     ``component_id`` is the smallest key that links lead to, the row's own included;
     the row with that key is kept.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return _judged(docs, key, text).select(F.col("key").alias(key), "n_shingles", "component_id", "kept")
+
+
+def _judged(docs: DataFrame, key: str, text: str) -> DataFrame:
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), _digest(text).alias("digest"))
     kind = dict(rows.dtypes)["key"]
     sketched = stored(rows.mapInArrow(
-        _sketches, f"key {kind}, n_shingles long, set_key binary, bands array<long>, sketch binary")
+        _sketches, f"key {kind}, digest long, n_shingles long, set_key binary, bands array<long>, sketch binary")
         .withColumn("row", F.monotonically_increasing_id()), "near_dedup_sketches")
-    # One node stands for all documents with one set.
-    nodes = (sketched.where("key is not null and n_shingles > 0").groupBy("set_key")
-             .agg(F.min(F.struct("key", "row")).alias("first")).select("set_key", F.col("first.key").alias("node"), "first.row"))
-    nodes = stored(nodes, "near_dedup_nodes")
+    # One node stands for all documents with one set: the first of them.
+    nodes = stored(sketched.where("key is not null and n_shingles > 0").groupBy("set_key")
+                   .agg(F.min(F.struct("key", "row")).alias("node")).withColumn("row", F.col("node.row")), "near_dedup_nodes")
+    kind_of_node = f"struct<key:{kind},row:bigint>"
     classes = sketched.join(nodes.select("row", "node"), "row")
     places = classes.select("node", F.explode("bands").alias("bucket"))
     shared = places.groupBy("bucket").count().where("count > 1").select("bucket")
     places = stored(places.join(shared, "bucket"), "near_dedup_buckets")
-    wanted = stored(places.select("node").distinct(), "near_dedup_wanted")
-    sketches = stored(classes.join(wanted, "node", "left_semi").select("node", "sketch"), "near_dedup_wanted_sketches")
-    sets = stored(rows.join(wanted.withColumnRenamed("node", "key"), "key", "left_semi")
-                  .mapInArrow(_full_sets, f"key {kind}, shingles binary").withColumnRenamed("key", "node").distinct(),
-                  "near_dedup_sets")
-    places = stored(places.join(_common(sets, kind), "node").where(f"100 * common >= {MIN_SIMILARITY} * size"),
-                    "near_dedup_places")
+    wanted = stored(places.select("node").distinct().join(nodes, "node").select("node", F.col("node.key").alias("key"), "set_key"), "near_dedup_wanted")
+    sketches = stored(classes.join(wanted.select("node"), "node", "left_semi").select("node", "sketch"), "near_dedup_wanted_sketches")
+    sets = stored(rows.select("key", "text").join(wanted.select("key").distinct(), "key", "left_semi")
+                  .mapInArrow(_full_sets, f"key {kind}, set_key binary, shingles binary")
+                  .join(wanted, ["key", "set_key"]).select("node", "shingles").distinct(), "near_dedup_sets")
+    places = stored(places.join(_common(sets, kind_of_node), "node").where(f"100 * common >= {MIN_SIMILARITY} * size")
+                    .withColumns({"need": F.lit(-1 << 60), "room": F.lit(1 << 60)}), "near_dedup_places")
     labels = wanted.select("node", F.col("node").alias("label"))
     hubs = 1
     while True:
         live = places.join(labels, "node")
-        open_ = (live.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("least"),
+        open_ = (live.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("node", "size")).alias("first"),
                                             F.min("label").alias("low"), F.max("label").alias("high"))
-                 .where("low <> high").select("bucket", "n", "least"))
+                 .where("low <> high").select("bucket", "n", "first"))
         chance = F.pmod(F.xxhash64("node", F.lit(hubs)), F.col("n")) < hubs
         live = stored(live.join(open_, "bucket").withColumn(
-            "hub", (F.col("n") <= 3) | (F.col("node") == F.col("least")) | (chance & F.lit(hubs > 1))), "near_dedup_live")
+            "hub", (F.col("n") <= 3) | (F.col("node") == F.col("first.node")) | (chance & F.lit(hubs > 1))), "near_dedup_live")
         if live.isEmpty():
             break
-        hub = live.where("hub").select("bucket", F.col("node").alias("other"), F.col("label").alias("other_label"),
-                                       F.col("size").alias("other_size"), F.col("common").alias("other_common"))
-        enough = f"{100 + MIN_SIMILARITY} * least(common, other_common) >= {MIN_SIMILARITY} * (size + other_size)"
-        pairs = (live.join(hub, "bucket").where("label <> other_label").where(enough)
-                 .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-        links = _links(pairs, sketches, sets, kind)
+        hub = live.where("hub").select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("node", "label", "size", "common", "need", "room")))
+        # All members of a larger bucket are compared with its first hub.
+        full = (F.col("n") > 3) & (F.col("other_node") == F.col("first.node"))
+        enough = F.expr(f"""label <> other_label and need <= other_room and other_need <= room
+            and {100 + MIN_SIMILARITY} * least(common, other_common) >= {MIN_SIMILARITY} * (size + other_size)""")
+        pairs = (live.join(hub, "bucket").where("node <> other_node").where(full | enough)
+                 .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"), full.alias("full")))
+        compared = _compared(pairs, sketches, sets, kind_of_node)
         merged = connected_components(
-            links.join(labels.select(F.col("node").alias("a"), F.col("label").alias("la")), "a")
+            compared.where("linked").join(labels.select(F.col("node").alias("a"), F.col("label").alias("la")), "a")
             .join(labels.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b")
             .select(F.col("la").alias("a"), F.col("lb").alias("b")))
         labels = stored(labels.join(merged.withColumnRenamed("node", "label"), "label", "left")
                         .select("node", F.coalesce("component", "label").alias("label")), "near_dedup_labels")
-        places = live.where("not hub").select("node", "bucket", "size", "common")
+        places = _bounded(live.where("not hub"), compared)
         hubs *= 4
-    component = F.coalesce("label", "node", "key")
-    return (sketched.select("key", "n_shingles", "set_key").join(nodes.select("set_key", "node"), "set_key", "left")
-            .join(labels, "node", "left")
-            .select(F.col("key").alias(key), "n_shingles", F.when(F.col("key").isNotNull(), component).alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(True))))
+    component = F.coalesce("label", "node")
+    return (sketched.select("row", "key", "digest", "n_shingles", "set_key").join(nodes.select("set_key", "node"), "set_key", "left")
+            .join(labels, "node", "left").withColumn("component", F.when(F.col("key").isNotNull(), component))
+            .select("key", "digest", "n_shingles", F.coalesce("component.key", "key").alias("component_id"),
+                    F.coalesce(F.col("component.row") == F.col("row"), F.lit(True)).alias("kept")))
+
+
+def _digest(text: str) -> Column:
+    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
 
 
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each component, with the columns of ``docs``; of rows without a key, one per text."""
-    name = F.coalesce(F.col(key).cast("string"), F.concat(F.lit("-"), F.sha2(F.coalesce(text, F.lit("")), 256)))
-    gone = near_groups(docs, key, text).where("not kept").select(F.col(key).cast("string").alias("__key")).distinct()
-    return docs.withColumn("__key", name).join(gone, "__key", "left_anti").dropDuplicates(["__key"]).drop("__key")
+    return keep_rows(docs, key, _digest(text), _judged(docs, key, text))

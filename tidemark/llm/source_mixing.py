@@ -159,9 +159,10 @@ def draw_blocks(blocks: DataFrame, seed: int = SEED) -> DataFrame:
                     F.coalesce("shards", F.expr("cast(array() as array<int>)")).alias("shards")))
 
 
-def _dealt(docs: DataFrame, key: str, source: str, seed: int) -> DataFrame:
-    return docs.withColumns({"__source": source_key(F.col(source)),
-                             "__block": F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(BLOCKS))})
+def _dealt(docs: DataFrame, key: str, text: str, source: str, seed: int) -> DataFrame:
+    """Every row of ``docs`` as ``doc``, its ``key``, size, and the source and block it belongs to."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col(key).alias("key"), word_count(F.col(text)).alias("size"),
+                       source_key(F.col(source)).alias("__source"), F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(BLOCKS)).alias("__block"))
 
 
 def _plan(rows: DataFrame, seed: int) -> DataFrame:
@@ -177,10 +178,9 @@ def mixing_report(docs: DataFrame, key: str = "doc_id", text: str = "text", sour
     ``taken`` is the row's size times its number of copies; ``shards`` has the
     output shard of each copy.
     """
-    rows = stored(_dealt(docs, key, source, seed).select(key, "__source", "__block", word_count(F.col(text)).alias("size")),
-                  "mixing_rows")
+    rows = stored(_dealt(docs, key, text, source, seed).drop("doc"), "mixing_rows")
     return rows.join(_plan(rows, seed), ["__source", "__block"]).select(
-        key, "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
+        F.col("key").alias(key), "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
 
 
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
@@ -189,10 +189,9 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
 
     A shard's rows lie in one partition, in an order shuffled by hash.
     """
-    dealt = _dealt(docs, key, source, seed)
-    plan = _plan(dealt.select("__source", "__block", word_count(F.col(text)).alias("size")), seed)
+    dealt = _dealt(docs, key, text, source, seed)
+    plan = _plan(dealt, seed)
     copies = (dealt.join(plan.select("__source", "__block", "shards"), ["__source", "__block"])
-              .select(*docs.columns, F.posexplode("shards").alias("__copy", "__shard")))
-    return (copies.repartition("__shard")
-            .sortWithinPartitions("__shard", F.xxhash64(F.col(key), "__copy", F.lit(seed + 1)))
-            .drop("__copy", "__shard"))
+              .select("doc", "key", F.posexplode("shards").alias("copy", "shard")))
+    return (copies.repartition("shard")
+            .sortWithinPartitions("shard", F.xxhash64("key", "copy", F.lit(seed + 1))).select("doc.*"))
