@@ -120,25 +120,17 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     cutter = WordCutter(lower=True)
     for batch, raw, at in small_batches(batches):
         prints, limits = shingle_sets(cutter.cut(raw, at))
-        yield pa.record_batch([batch.column("key"), pa.array([x.tobytes() for x in _sums(prints, limits)], pa.binary()), pa.array(
-            [prints[limits[i]:limits[i + 1]].tobytes() for i in range(len(limits) - 1)], pa.binary())], ["key", "set_key", "shingles"])
+        sets = pa.ListArray.from_arrays(pa.array(limits.astype(np.int32)), pa.array(prints.view(np.int64)))
+        yield pa.record_batch([batch.column("key"), pa.array([x.tobytes() for x in _sums(prints, limits)], pa.binary()), sets],
+                              ["key", "set_key", "shingles"])
 
 
-def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = batch.column("shingles").to_pylist()
-        owner = np.repeat(np.arange(len(sets)), [len(x) // 8 for x in sets])
-        yield pa.record_batch([batch.column("node").take(pa.array(owner)), pa.array(np.frombuffer(b"".join(sets), np.int64))],
-                              ["node", "shingle"])
-
-
-def _common(sets: DataFrame, kind: str) -> DataFrame:
+def _common(sets: DataFrame) -> DataFrame:
     """Per node: ``size`` of its set, and ``common``, how many of it other nodes have too."""
-    alone = (sets.mapInArrow(_each_shingle, f"node {kind}, shingle long")
+    alone = (sets.select("node", F.explode("shingles").alias("shingle"))
              .groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("node"))
              .where("n = 1").groupBy("node").agg(F.count(F.lit(1)).alias("alone")))
-    size = (F.length("shingles") / 8).cast("long")
-    return sets.select("node", size.alias("size")).join(alone, "node", "left").select(
+    return sets.select("node", F.size("shingles").cast("long").alias("size")).join(alone, "node", "left").select(
         "node", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("common"))
 
 
@@ -148,17 +140,6 @@ def _alike_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= LEAST_SHARE))
 
 
-def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        both, linked = [], []
-        for a, b in zip(batch.column("set_a"), batch.column("set_b")):
-            x, y = (np.frombuffer(v.as_py(), np.uint64) for v in (a, b))
-            both.append(len(np.intersect1d(x, y, assume_unique=True)))
-            linked.append(100 * both[-1] >= MIN_SIMILARITY * (len(x) + len(y) - both[-1]))
-        yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(both, pa.int64()), pa.array(linked, pa.bool_())],
-                              ["a", "b", "both", "linked"])
-
-
 def _compared(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, kind: str) -> DataFrame:
     """``pairs`` of nodes with ``both``, the size of what they share, and whether they are ``linked``.
 
@@ -169,11 +150,15 @@ def _compared(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, kind: str)
     pairs = stored(pairs.groupBy("a", "b").agg(F.max("full").alias("full")), "near_dedup_pairs")
     near = (pairs.where("not full").join(of(sketches, ("sketch", "sketch_"), "a"), "a").join(of(sketches, ("sketch", "sketch_"), "b"), "b")
             .mapInArrow(_alike_sketches, schema)).union(pairs.where("full").select("a", "b"))
+    both = F.size(F.array_intersect("set_a", "set_b")).cast("long")
+    sizes = F.size("set_a") + F.size("set_b")
     return stored(near.join(of(sets, ("shingles", "set_"), "a"), "a").join(of(sets, ("shingles", "set_"), "b"), "b")
-                  .mapInArrow(_overlaps, schema + ", both long, linked boolean"), "near_dedup_compared")
+                  .select("a", "b", both.alias("both"), sizes.alias("sizes"))
+                  .select("a", "b", "both", (100 * F.col("both") >= MIN_SIMILARITY * (F.col("sizes") - F.col("both"))).alias("linked")),
+                  "near_dedup_compared")
 
 
-def _bounded(places: DataFrame, compared: DataFrame) -> DataFrame:
+def _bounded(places: DataFrame, compared: DataFrame, labels: DataFrame) -> DataFrame:
     """Add to each member of a bucket ``need`` and ``room``, from its differences to the bucket's ``first`` hub.
 
     Let H be the hub's set. A member lacks ``d`` of it, has ``u`` beyond it, and shares at most
@@ -184,10 +169,16 @@ def _bounded(places: DataFrame, compared: DataFrame) -> DataFrame:
     """
     lacks, beyond = F.col("first.size") - F.col("both"), F.col("size") - F.col("both")
     need = 8 * lacks + 6 * beyond - F.col("first.size")
-    told = (places.join(compared.select("a", "b", "both"), (F.least("node", "first.node") == F.col("a")) & (F.greatest("node", "first.node") == F.col("b")))
-            .select("node", "bucket", "size", "common", need.alias("need"), (14 * (lacks + F.col("common") - F.col("both")) - need).alias("room")))
-    limits = told.groupBy("bucket").agg(F.min("need").alias("least_need"), F.max("room").alias("most_room"))
-    return told.join(limits, "bucket").where("need <= most_room and room >= least_need").drop("least_need", "most_room")
+    told = stored(places.join(compared.select("a", "b", "both"), (F.least("node", "first.node") == F.col("a")) & (F.greatest("node", "first.node") == F.col("b")))
+                  .join(labels, "node").select("node", "label", "bucket", "size", "common", need.alias("need"),
+                                               (14 * (lacks + F.col("common") - F.col("both")) - need).alias("room")), "near_dedup_told")
+    reach = F.min("need").alias("least_need"), F.max("room").alias("most_room")
+    able = "need <= most_room and room >= least_need"
+    # Joined documents stand together here, so only buckets where different components can meet go on.
+    parts = told.groupBy("bucket", "label").agg(F.min("need").alias("need"), F.max("room").alias("room"))
+    able_parts = parts.join(parts.groupBy("bucket").agg(*reach), "bucket").where(able)
+    limits = able_parts.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.min("need").alias("least_need"), F.max("room").alias("most_room")).where("parts > 1")
+    return told.join(limits, "bucket").where(able).drop("parts", "least_need", "most_room")
 
 
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -216,19 +207,18 @@ def _judged(docs: DataFrame, key: str, text: str) -> DataFrame:
     wanted = stored(places.select("node").distinct().join(nodes, "node").select("node", F.col("node.key").alias("key"), "set_key"), "near_dedup_wanted")
     sketches = stored(classes.join(wanted.select("node"), "node", "left_semi").select("node", "sketch"), "near_dedup_wanted_sketches")
     sets = stored(rows.select("key", "text").join(wanted.select("key").distinct(), "key", "left_semi")
-                  .mapInArrow(_full_sets, f"key {kind}, set_key binary, shingles binary")
+                  .mapInArrow(_full_sets, f"key {kind}, set_key binary, shingles array<long>")
                   .join(wanted, ["key", "set_key"]).select("node", "shingles").distinct(), "near_dedup_sets")
-    places = stored(places.join(_common(sets, kind_of_node), "node").where(f"100 * common >= {MIN_SIMILARITY} * size")
-                    .withColumns({"need": F.lit(-1 << 60), "room": F.lit(1 << 60)}), "near_dedup_places")
+    places = stored(places.join(_common(sets), "node").where(f"100 * common >= {MIN_SIMILARITY} * size")
+                    .withColumns({"label": F.col("node"), "need": F.lit(-1 << 60), "room": F.lit(1 << 60)}), "near_dedup_places")
     labels = wanted.select("node", F.col("node").alias("label"))
     hubs = 1
     while True:
-        live = places.join(labels, "node")
-        open_ = (live.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("node", "size")).alias("first"),
+        open_ = (places.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("node", "size")).alias("first"),
                                             F.min("label").alias("low"), F.max("label").alias("high"))
                  .where("low <> high").select("bucket", "n", "first"))
         chance = F.pmod(F.xxhash64("node", F.lit(hubs)), F.col("n")) < hubs
-        live = stored(live.join(open_, "bucket").withColumn(
+        live = stored(places.join(open_, "bucket").withColumn(
             "hub", (F.col("n") <= 3) | (F.col("node") == F.col("first.node")) | (chance & F.lit(hubs > 1))), "near_dedup_live")
         if live.isEmpty():
             break
@@ -246,7 +236,7 @@ def _judged(docs: DataFrame, key: str, text: str) -> DataFrame:
             .select(F.col("la").alias("a"), F.col("lb").alias("b")))
         labels = stored(labels.join(merged.withColumnRenamed("node", "label"), "label", "left")
                         .select("node", F.coalesce("component", "label").alias("label")), "near_dedup_labels")
-        places = _bounded(live.where("not hub"), compared)
+        places = _bounded(live.where("not hub").drop("label"), compared, labels)
         hubs *= 4
     component = F.coalesce("label", "node")
     return (sketched.select("row", "key", "digest", "n_shingles", "set_key").join(nodes.select("set_key", "node"), "set_key", "left")

@@ -35,7 +35,7 @@ from tidemark.llm.words import WordCutter, ranges, small_batches
 
 WINDOW = 2048
 GROUP_TOKENS = 500_000
-SLICE_BYTES = 1_000_000     # text bytes encoded at a time
+SLICE_BYTES = 500_000       # text bytes encoded at a time
 CACHED_UNITS = 200_000      # different words that a task remembers
 CACHED_IDS = 2_000_000      # and their token ids
 #: Strings that stand for a token of their own.

@@ -16,7 +16,7 @@ import pyarrow as pa
 
 SPACES = (9, 10, 11, 12, 13, 32)
 BLOCK = 1 << 17            # bytes hashed at a time, to stay in the processor's cache
-SLICE_BYTES = 2_000_000    # text bytes handled at a time
+SLICE_BYTES = 1_000_000    # text bytes handled at a time
 _ODD = 0x9E3779B97F4A7C15
 
 
