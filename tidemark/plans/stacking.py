@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.models.pattern_boosting import pattern_scorer
+from tidemark.models.pattern_boosting import accuracy_without, counted_patterns, pattern_scorer
 from tidemark.operators.profiling import correlations
 from tidemark.operators.splits import stratified_folds
 from tidemark.plans import features as Fe
@@ -58,6 +58,20 @@ def meta_learner_stepwise_search(spark: SparkSession, root: str) -> DataFrame:
     return Tr.trials_frame(spark, trials)
 
 
+def stack_without_each_model(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the stack with all five models and without each of them.
+
+    The votes take at most 32 patterns. They are counted once, and a model is left out
+    by adding up the counts over its votes."""
+    holdout, _ = labelled_votes(spark, root)
+    folded = materialize(stratified_folds(holdout.drop("vec"), M.KEY, "label", META_FOLDS), work_path(spark, "meta_folds", fresh=True))
+    bins, counts = counted_patterns(folded)
+    scores = [accuracy_without(bins, counts, i, META_BASE, MODEL_SEED) for i in (None, *range(len(LEARNERS)))]
+    n = int(counts.sum())
+    return spark.createDataFrame([(m, n, a, a - scores[0]) for m, a in zip(("none", *LEARNERS), scores)],
+                                 "left_out string, n long, accuracy double, change double")
+
+
 def stack_given_votes(spark: SparkSession, root: str) -> DataFrame:
     """Boosted meta-learner (default parameters) fitted on holdout votes and
     applied to scoring votes; the submission is written keyed by passenger_id."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.ordinal import add_ordinal
 from tidemark.operators.profiling import correlations
 from tidemark.operators.records import latest_per_key
-from tidemark.plans.cleaning import current_train
+from tidemark.plans.cleaning import current_score, current_train
 from tidemark.session import work_path
 from tidemark.sources.tables import (materialize, read_parquet_table, read_written_table,
                                      write_table)
@@ -76,6 +76,25 @@ def zip_votes_by_rank(spark: SparkSession, root: str) -> DataFrame:
                        (F.least(*ids) == F.greatest(*ids)).alias("same_passenger"))
 
 
+def vote_rescore_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Votes that must be made, or made again, before stacking, and why.
+
+    Every model owes a vote on each passenger to score and on each labelled passenger
+    that some model held out. A vote is unusable if it is missing, null, or older than
+    the load of the passenger's current record."""
+    votes = read_parquet_table(spark, root, VOTES).where(F.col("model").isin(*MODELS))
+    latest = [F.max(F.when(F.col("model") == m, F.struct("scored_at", "prediction"))).alias(m) for m in MODELS]
+    given = votes.groupBy("passenger_id", "split").agg(*latest)
+    loads = lambda records, split: records.select("passenger_id", "loaded_at", F.lit(split).alias("split"))
+    owed = (loads(current_score(spark, root), "scoring").join(given, ["passenger_id", "split"], "left")
+            .unionByName(loads(current_train(spark, root), "holdout").join(given, ["passenger_id", "split"])))
+    reason = (F.when(F.col("vote").isNull(), "missing").when(F.col("vote.prediction").isNull(), "null")
+              .when(F.col("loaded_at") > F.col("vote.scored_at"), "stale"))
+    return (owed.select("passenger_id", "split", "loaded_at", F.inline(F.array(*(F.struct(F.lit(m).alias("model"), F.col(m).alias("vote")) for m in MODELS))))
+            .select("passenger_id", "split", "model", reason.alias("reason"), F.col("vote.scored_at").alias("scored_at"))
+            .where("reason is not null"))
+
+
 def base_vote_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every ordered pair of models' holdout votes,
     pairwise complete; the report is written to the work folder."""

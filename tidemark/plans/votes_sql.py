@@ -59,3 +59,20 @@ SELECT position, {_ZIP},
        max(CASE WHEN model = 'rf' THEN passenger_id END) AS rf_passenger,
        min(passenger_id) = max(passenger_id) AS same_passenger
 FROM ranked GROUP BY position HAVING {_HAS_ALL}"""
+
+VOTE_RESCORE_WORKLIST_SQL = """WITH latest AS (
+  SELECT * FROM model_votes QUALIFY row_number() OVER (PARTITION BY passenger_id, split, model ORDER BY scored_at DESC) = 1
+), people AS (
+  SELECT passenger_id, 'scoring' AS split, max_by(loaded_at, recorded_at) AS loaded_at FROM manifest_score GROUP BY passenger_id
+  UNION ALL
+  SELECT passenger_id, 'holdout', max_by(loaded_at, recorded_at) FROM manifest_train
+  WHERE passenger_id IN (SELECT passenger_id FROM model_votes WHERE split = 'holdout' AND model IN ('rf', 'gboost', 'svm', 'nb', 'logit'))
+  GROUP BY passenger_id
+), judged AS (
+  SELECT p.passenger_id, p.split, m.model, v.scored_at,
+         CASE WHEN v.passenger_id IS NULL THEN 'missing' WHEN v.prediction IS NULL THEN 'null'
+              WHEN p.loaded_at > v.scored_at THEN 'stale' END AS reason
+  FROM people p CROSS JOIN (VALUES ('rf'), ('gboost'), ('svm'), ('nb'), ('logit')) m(model)
+  LEFT JOIN latest v ON v.passenger_id = p.passenger_id AND v.split = p.split AND v.model = m.model
+)
+SELECT passenger_id, split, model, reason, scored_at FROM judged WHERE reason IS NOT NULL"""
