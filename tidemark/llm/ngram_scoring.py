@@ -38,7 +38,7 @@ LEVELS = 64
 HASHES = 5
 BITS = 10               # per entry; about one probe in a hundred hits by chance
 SLICES = 1024           # parts of the filter, by the n-gram's leading bits
-FILTER_BYTES = 48 << 20
+FILTER_BYTES = 128 << 20
 FREQUENT_WORDS = 1 << 20
 PRIOR = 1000.0           # weight of single words against pairs, in counts
 GATHERED = 2_000_000    # n-grams counted in a task before they are passed on
