@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tidemark.models.grower import cut_back, grow
+from tidemark.models.grower import Cuts, cut_back, grow
 from tidemark.models.pattern_boosting import boost
 
 
@@ -27,6 +27,15 @@ def test_cutting_back_equals_growing_with_the_limit(rows, criterion, limit):
     assert np.allclose(values(full, cut_back(full, **limit)[at]), values(small, small_at))
 
 
+@pytest.mark.parametrize("limit", [{"max_depth": 4}, {"min_leaf": 9}, {"min_split": 30}])
+def test_joint_patterns_give_the_same_tree(rows, limit):
+    bins, label, weight = rows
+    plain, at = grow(*rows, **limit)
+    joint, joint_at = grow(*rows, cuts=Cuts.of(bins), **limit)
+    seen = weight > 0
+    assert np.allclose(values(plain, at[seen]), values(joint, joint_at[seen]))
+
+
 def test_first_split_is_the_best_of_all(rows):
     bins, label, weight = rows
     tree, _ = grow(*rows, max_depth=1)

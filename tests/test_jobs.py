@@ -1,20 +1,22 @@
 """Learner jobs and fits: holdout quality against the majority class, out-of-bag
-behaviour on unrelated labels, and the exponential-loss descent."""
+behaviour on unrelated labels, and boosted trees."""
 
 from __future__ import annotations
 
 import os
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.models import trees as Tm
-from tidemark.models.forests import ForestModel, fit_forest, fit_rows, out_of_bag
+from tidemark.models.forests import ForestModel, fit_forest, fit_rows, out_of_bag, to_bins
+from tidemark.models.pattern_boosting import BoostedModel, boost, counted_patterns, fit_boosting, pattern_scorer
 from tidemark.operators.splits import seeded_hash
 from tidemark.plans import jobs, trees
 from tidemark.plans.cleaning import current_score, current_train
 from tidemark.plans.splits import with_holdout
+from tidemark.tuning.stepwise import Stage
 
 
 def _holdout_quality(spark, root, preds):
@@ -42,11 +44,58 @@ def test_job_beats_majority_and_covers_every_passenger(spark, data_dir, learner,
 
 def test_exponential_loss_never_rises(spark, small_root):
     train, _ = trees.split_rows(spark, small_root)
-    model = Tm.boosting_exponential(train, {"trees": 15, "max_depth": 3, "rate": 0.1}, 7112016)
-    losses = model.losses
+    found = counted_patterns(train.withColumn("fold", F.lit(0)))
+    counts = found.counts[0]
+    assert counts.sum() == train.count()
+    losses = [(counts[:, 1] * np.exp(-s) + counts[:, 0] * np.exp(s)).sum()
+              for s in boost(found.bins, counts, {**trees.BOOSTING_BASE, "loss": "exponential", "trees": 30}, np.random.default_rng(1))]
     assert all(b <= a * (1 + 1e-9) for a, b in zip(losses, losses[1:]))
 
 
+def test_wider_bins_keep_every_row(spark, small_root):
+    train, _ = trees.split_rows(spark, small_root)
+    folded = train.withColumn("fold", F.lit(0))
+    fine = counted_patterns(folded)
+    most = int(len(fine.bins) * 0.8)
+    wide = counted_patterns(folded, most)
+    assert len(wide.bins) <= most and wide.counts.sum() == fine.counts.sum()
+    with pytest.raises(ValueError):
+        counted_patterns(folded, 5)
+
+
+@pytest.mark.parametrize("limits", [{}, {"min_split": 60, "min_leaf": 15, "max_leaves": 5, "subsample": 0.5}])
+def test_boosted_model_scores_as_fitted_and_keeps_its_leaf_limit(spark, small_root, tmp_path, limits):
+    train, _ = trees.split_rows(spark, small_root)
+    params = {**trees.BOOSTING_BASE, "trees": 12, **limits}
+    model = fit_boosting(train, params, 5)
+    found = counted_patterns(train.withColumn("fold", F.lit(0)))
+    *_, scores = boost(found.bins, found.counts[0], params, np.random.default_rng(5))
+    rows = model.transform(train).select("features", "score").toPandas()
+    expected = {tuple(b): s for b, s in zip(found.bins, scores)}
+    bins = to_bins(np.stack(rows["features"]), model.edges)
+    assert np.allclose([expected[tuple(b)] for b in bins], rows["score"], atol=1e-5)
+    assert len(model.trees) == 13 and max(len(t[2]) for t in model.trees) <= 2 * (params["max_leaves"] or 8) - 1
+    model.save(str(tmp_path / "boosted"))
+    again = BoostedModel.load(str(tmp_path / "boosted")).transform(train).select("features", "score").toPandas()
+    assert np.array_equal(np.sort(again["score"]), np.sort(rows["score"]))
+
+
+@pytest.mark.parametrize("query", [trees.boosted_trees_deviance, trees.boosted_trees_exponential])
+def test_boosted_trees_beat_the_majority_on_the_holdout(spark, data_dir, query):
+    root = os.path.join(data_dir, "sf0.01")
+    acc, majority, n, expected = _holdout_quality(spark, root, query(spark, root).withColumn("split", F.lit("holdout")))
+    assert n == expected and acc >= majority + 0.05
+
+
+def test_boosting_search_tunes_each_parameter_once(spark, small_root):
+    train, _ = trees.split_rows(spark, small_root)
+    stages = [Stage("rate", [0.05, 0.2]), Stage("trees", [5, 10]), Stage("max_leaves", [2, 4], must_improve=True)]
+    params, trials = trees.boosting_search(train, stages, {**trees.BOOSTING_BASE, "trees": 10}, k=3)
+    assert [(t["stage"], t["candidate"]) for t in trials] == [(1, 1), (1, 2), (2, 1), (2, 2), (3, 1), (3, 2)]
+    assert [sum(t["chosen"] for t in trials if t["stage"] == s) for s in (1, 2)] == [1, 1]
+    assert params["rate"] in (0.05, 0.2) and all(0.5 < t["score"] < 1 for t in trials)
+
+
 def test_out_of_bag_on_unrelated_labels_stays_near_majority(spark, small_root):
     train, _ = trees.split_rows(spark, small_root)
     noise = train.withColumn("label", (seeded_hash("passenger_id", 99) % 2).cast("double"))
@@ -97,13 +146,10 @@ def test_forest_search_scores_the_whole_space_and_beats_the_majority(spark, smal
 def test_meta_learner_cross_validates_near_best_single_model(spark, data_dir):
     from tidemark.plans.stacking import META_BASE, labelled_votes
     from tidemark.plans.votes import base_vote_holdout_accuracy
-    from tidemark.models.trees import boosting_deviance
     from tidemark.operators.splits import stratified_folds
-    from tidemark.tuning.validation import cross_validate
     root = os.path.join(data_dir, "sf0.01")
     holdout, _ = labelled_votes(spark, root)
-    folded = stratified_folds(holdout.drop("vec"), "passenger_id", "label", 5)
-    folded = Tm.vectorized(folded).cache()
-    score, _ = cross_validate(boosting_deviance(META_BASE, 7112016), folded)
+    folded = stratified_folds(holdout, "passenger_id", "label", 5).cache()
+    (score,) = pattern_scorer(folded, 7112016)(META_BASE, "rate", [META_BASE["rate"]])
     best = base_vote_holdout_accuracy(spark, root).agg(F.max("accuracy")).first()[0]
     assert score >= best - 0.02

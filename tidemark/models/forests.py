@@ -15,10 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.models.grower import BINS, Tree, cut_back, grow
+from tidemark.models.grower import BINS, Tree, cut_back, grow, packed, tree_value, unpacked
 from tidemark.session import work_path
 from tidemark.sources.tables import materialize
 
@@ -85,26 +85,6 @@ def _grown(bins: np.ndarray, label: np.ndarray, p: dict, seed: int, number: int)
     return tree, at, times
 
 
-def _packed(tree: Tree, ends: np.ndarray) -> tuple[bytes, ...]:
-    """Feature, cut, left child and probability of the nodes that stay when a tree is cut back to ``ends``."""
-    kept = np.flatnonzero(ends == np.arange(len(ends)))
-    place = np.cumsum(ends == np.arange(len(ends))) - 1
-    split = (tree.left[kept] > 0) & (ends[tree.left[kept]] == tree.left[kept])
-    left = np.where(split, place[tree.left[kept]], 0)
-    return (tree.feature[kept].astype(np.int32).tobytes(), tree.cut[kept].astype(np.uint8).tobytes(),
-            left.astype(np.int32).tobytes(), (tree.total[kept] / tree.weight[kept]).astype(np.float32).tobytes())
-
-
-def _probability(tree: tuple, bins: np.ndarray) -> np.ndarray:
-    """A tree's probability for every binned row."""
-    feature, cut, left, value = tree
-    node, live = np.zeros(len(bins), np.int64), np.arange(len(bins))
-    while len(live := live[left[node[live]] > 0]):
-        at = node[live]
-        node[live] = left[at] + (bins[live, feature[at]] > cut[at])
-    return value[node]
-
-
 def out_of_bag(rows: FitRows, settings: Sequence[tuple[dict, Sequence[dict]]], trees: int, seed: int) -> pd.DataFrame:
     """Out-of-bag accuracy of forests: ``setting, variant, trees, rows_scored, oob_accuracy``.
 
@@ -136,7 +116,7 @@ def out_of_bag(rows: FitRows, settings: Sequence[tuple[dict, Sequence[dict]]], t
                     end = ends[at[out]]
                     sums[i, out] += tree.total[end] / tree.weight[end]
                     if partial:
-                        yield pd.DataFrame([(setting, i, -1, part, b"", b"", number, *_packed(tree, ends))], columns=names)
+                        yield pd.DataFrame([(setting, i, -1, part, b"", b"", number, *packed(tree, ends, tree.total / tree.weight))], columns=names)
             for start in range(0, len(label), ROWS_PER_BLOCK):
                 block = slice(start, start + ROWS_PER_BLOCK)
                 yield pd.DataFrame([(setting, i, start, part, s[block].tobytes(), count[block].tobytes(), *no_tree)
@@ -157,7 +137,7 @@ def out_of_bag(rows: FitRows, settings: Sequence[tuple[dict, Sequence[dict]]], t
 
     n_tasks = tasks * len(settings)
     voted = rows.spark.range(0, n_tasks, 1, n_tasks).mapInPandas(
-        votes, "setting int, variant int, start long, part int, sums binary, counts binary" + (f", {_TREE}" if partial else ""))
+        votes, "setting int, variant int, start long, part int, sums binary, counts binary" + (f", {TREE_SCHEMA}" if partial else ""))
     if partial:
         voted = materialize(voted, work_path(rows.spark, "forest_votes", fresh=True))
     counts = (voted.where("start >= 0").select("setting", "variant", "start", "part", "sums", "counts")
@@ -166,7 +146,7 @@ def out_of_bag(rows: FitRows, settings: Sequence[tuple[dict, Sequence[dict]]], t
               .toPandas())
     if partial:
         counts = pd.concat([counts, *(
-            _score_rest(rows.rest, _trees(voted.where((F.col("start") < 0) & (F.col("setting") == s) & (F.col("variant") == v))
+            _score_rest(rows.rest, trees_of(voted.where((F.col("start") < 0) & (F.col("setting") == s) & (F.col("variant") == v))
                                           .select("tree", "feature", "cut", "left", "value"))).assign(setting=s, variant=v)
             for s, (_, cuts) in enumerate(settings) for v in range(len(cuts)))])
     found = counts.groupby(["setting", "variant", "trees"], as_index=False)[["n", "correct"]].sum()
@@ -184,7 +164,7 @@ def _score_rest(rest: DataFrame, trees: list) -> pd.DataFrame:
             bins = np.frombuffer(b"".join(frame["bins"]), np.uint8).reshape(len(frame), -1)
             label, total, out = frame["label"].to_numpy() > 0.5, np.zeros(len(frame)), []
             for i, tree in enumerate(shared.value, 1):
-                total += _probability(tree, bins)
+                total += tree_value(tree, bins)
                 if i % TREES_PER_TASK == 0 or i == len(shared.value):
                     out.append((i, len(frame), int(((total / i > 0.5) == label).sum())))
             yield pd.DataFrame(out, columns=["trees", "n", "correct"])
@@ -223,41 +203,44 @@ class ForestModel:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``probability`` of label 1 and ``prediction``, 1.0 where it is above one half."""
-        shared = df.sparkSession.sparkContext.broadcast((self.edges, self.trees))
+        return df.withColumn("probability", self.total(df.sparkSession) / len(self.trees)).withColumn(
+            "prediction", (F.col("probability") > 0.5).cast("double"))
+
+    def total(self, spark: SparkSession) -> Column:
+        """Sum of all trees' values for the column ``features``."""
+        shared = spark.sparkContext.broadcast((self.edges, self.trees))
 
         @F.pandas_udf("double")
-        def probability(features: pd.Series) -> pd.Series:
+        def summed(features: pd.Series) -> pd.Series:
             edges, trees = shared.value
             if not len(features):
                 return pd.Series([], dtype=float)
             bins, total = to_bins(np.stack(features), edges), np.zeros(len(features))
             for tree in trees:
-                total += _probability(tree, bins)
-            return pd.Series(total / len(trees))
+                total += tree_value(tree, bins)
+            return pd.Series(total)
 
-        return df.withColumn("probability", probability("features")).withColumn(
-            "prediction", (F.col("probability") > 0.5).cast("double"))
+        return summed("features")
 
     def save(self, path: str) -> None:
         spark = SparkSession.getActiveSession()
-        spark.createDataFrame([(i, e.tolist()) for i, e in enumerate(self.edges)], "feature int, edges array<double>") \
+        spark.createDataFrame([(i, [float(x) for x in e]) for i, e in enumerate(self.edges)], "feature int, edges array<double>") \
             .coalesce(1).write.parquet(os.path.join(path, "edges"))
-        spark.createDataFrame([(i, *(x.tobytes() for x in tree)) for i, tree in enumerate(self.trees)], _TREE) \
+        spark.createDataFrame([(i, *(x.tobytes() for x in tree)) for i, tree in enumerate(self.trees)], TREE_SCHEMA) \
             .write.parquet(os.path.join(path, "trees"))
 
-    @staticmethod
-    def load(path: str) -> "ForestModel":
+    @classmethod
+    def load(cls, path: str) -> "ForestModel":
         spark = SparkSession.getActiveSession()
         edges = spark.read.parquet(os.path.join(path, "edges")).orderBy("feature").collect()
-        return ForestModel([np.array(r["edges"]) for r in edges], _trees(spark.read.parquet(os.path.join(path, "trees"))))
+        return cls([np.array(r["edges"]) for r in edges], trees_of(spark.read.parquet(os.path.join(path, "trees"))))
 
 
-_TREE = "tree int, feature binary, cut binary, left binary, value binary"
+TREE_SCHEMA = "tree int, feature binary, cut binary, left binary, value binary"
 
 
-def _trees(table: DataFrame) -> list:
-    return [tuple(np.frombuffer(r[i], kind) for i, kind in enumerate((np.int32, np.uint8, np.int32, np.float32), 1))
-            for r in table.orderBy("tree").collect()]
+def trees_of(table: DataFrame) -> list:
+    return [unpacked(r[1:]) for r in table.orderBy("tree").collect()]
 
 
 def fit_forest(rows: FitRows, p: dict, seed: int) -> ForestModel:
@@ -267,8 +250,8 @@ def fit_forest(rows: FitRows, p: dict, seed: int) -> ForestModel:
     def fitted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for number in (int(i) for frame in frames for i in frame["id"]):
             tree, _, _ = _grown(*shared.value, p, seed, number)
-            yield pd.DataFrame([(number, *_packed(tree, cut_back(tree, **limits_of(p))))],
+            yield pd.DataFrame([(number, *packed(tree, cut_back(tree, **limits_of(p)), tree.total / tree.weight))],
                                columns=["tree", "feature", "cut", "left", "value"])
 
     trees = int(p["trees"])
-    return ForestModel(rows.edges, _trees(rows.spark.range(0, trees, 1, min(trees, 200)).mapInPandas(fitted, _TREE)))
+    return ForestModel(rows.edges, trees_of(rows.spark.range(0, trees, 1, min(trees, 200)).mapInPandas(fitted, TREE_SCHEMA)))

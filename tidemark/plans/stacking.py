@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.models.pattern_boosting import accuracy_without, counted_patterns, pattern_scorer
+from tidemark.models.pattern_boosting import accuracy_without, counted_patterns, fit_boosting, pattern_scorer
 from tidemark.operators.profiling import correlations
 from tidemark.operators.splits import stratified_folds
 from tidemark.plans import features as Fe
@@ -31,7 +30,7 @@ META_BASE = {**Tr.BOOSTING_BASE}
 def meta_rows(wide: DataFrame) -> DataFrame:
     """Meta-features in stacking order (rf, gboost, svm, nb, logit); NULL votes become 0."""
     feats = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in VOTE_COLUMNS])
-    return wide.withColumn("features", feats).withColumn("vec", array_to_vector("features"))
+    return wide.withColumn("features", feats)
 
 
 def labelled_votes(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -45,15 +44,14 @@ def labelled_votes(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
 
 
 def meta_search(holdout: DataFrame, stages=S.BOOSTING_STAGES, base=META_BASE):
-    folded = stratified_folds(holdout.drop("vec"), M.KEY, "label", META_FOLDS)
+    folded = stratified_folds(holdout, M.KEY, "label", META_FOLDS)
     folded = materialize(folded, work_path(holdout.sparkSession, "meta_folds", fresh=True))
     return S.stepwise(stages, base, pattern_scorer(folded, MODEL_SEED))
 
 
 def meta_learner_stepwise_search(spark: SparkSession, root: str) -> DataFrame:
     holdout, _ = labelled_votes(spark, root)
-    holdout = materialize(holdout.drop("vec"), work_path(spark, "meta_rows", fresh=True)) \
-        .withColumn("vec", array_to_vector("features"))
+    holdout = materialize(holdout, work_path(spark, "meta_rows", fresh=True))
     _, trials = meta_search(holdout)
     return Tr.trials_frame(spark, trials)
 
@@ -64,8 +62,9 @@ def stack_without_each_model(spark: SparkSession, root: str) -> DataFrame:
     The votes take at most 32 patterns. They are counted once, and a model is left out
     by adding up the counts over its votes."""
     holdout, _ = labelled_votes(spark, root)
-    folded = materialize(stratified_folds(holdout.drop("vec"), M.KEY, "label", META_FOLDS), work_path(spark, "meta_folds", fresh=True))
-    bins, counts = counted_patterns(folded)
+    folded = materialize(stratified_folds(holdout, M.KEY, "label", META_FOLDS), work_path(spark, "meta_folds", fresh=True))
+    found = counted_patterns(folded)
+    bins, counts = found.bins, found.counts
     scores = [accuracy_without(bins, counts, i, META_BASE, MODEL_SEED) for i in (None, *range(len(LEARNERS)))]
     n = int(counts.sum())
     return spark.createDataFrame([(m, n, a, a - scores[0]) for m, a in zip(("none", *LEARNERS), scores)],
@@ -76,7 +75,7 @@ def stack_given_votes(spark: SparkSession, root: str) -> DataFrame:
     """Boosted meta-learner (default parameters) fitted on holdout votes and
     applied to scoring votes; the submission is written keyed by passenger_id."""
     holdout, scoring = labelled_votes(spark, root)
-    model = Tr.fit_boosting(holdout, META_BASE, MODEL_SEED)
+    model = fit_boosting(holdout, META_BASE, MODEL_SEED)
     sub = model.transform(scoring).select(M.KEY, F.col("prediction").cast("int").alias("survived"))
     out = work_path(spark, "stacked_submission", fresh=True)
     write_table(sub, out)
@@ -104,11 +103,10 @@ def stacked_survival_submission(spark: SparkSession, root: str, out_dir: str | N
                 os.path.join(out_dir, "correlations"))
     labels = tables[0].select(M.KEY, F.col("survived").cast("double").alias("label"))
     holdout = wide.where(F.col("split") == "holdout").join(labels, M.KEY, "inner")
-    holdout = materialize(holdout.drop("vec"), os.path.join(out_dir, "meta_rows")) \
-        .withColumn("vec", array_to_vector("features"))
+    holdout = materialize(holdout, os.path.join(out_dir, "meta_rows"))
     params, trials = meta_search(holdout)
     Tr.trials_frame(spark, trials).write.mode("errorifexists").parquet(os.path.join(out_dir, "meta_trials"))
-    model = Tr.fit_boosting(holdout, params, MODEL_SEED)
+    model = fit_boosting(holdout, params, MODEL_SEED)
     scoring = wide.where(F.col("split") == "scoring")
     sub = model.transform(scoring).select(M.KEY, F.col("prediction").cast("int").alias("survived"))
     write_table(sub, os.path.join(out_dir, "submission"))

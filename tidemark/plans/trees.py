@@ -3,19 +3,17 @@ exponential loss, and their stepwise searches, on the 28 base features."""
 
 from __future__ import annotations
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.models import trees as Tm
 from tidemark.models.forests import FitRows, fit_forest, fit_rows, forest_scorer, out_of_bag
+from tidemark.models.pattern_boosting import fit_boosting, pattern_scorer
 from tidemark.operators.splits import stratified_folds
 from tidemark.plans import manifest as M
 from tidemark.plans.learners import MODEL_SEED, feature_rows
 from tidemark.session import work_path
 from tidemark.sources.tables import materialize
 from tidemark.tuning import stepwise as S
-from tidemark.tuning.parallel import parallel_map
 
 FOREST_BASE = {"trees": 100, "criterion": "gini", "max_features": "sqrt", "max_depth": None,
                "min_split": 2, "min_leaf_fraction": 0.0, "max_leaves": None}
@@ -24,8 +22,8 @@ BOOSTING_BASE = {"loss": "deviance", "rate": 0.1, "trees": 100, "max_depth": 3,
 
 
 def split_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Vectorised training part and holdout of the base features."""
-    rows = Tm.vectorized(feature_rows(spark, root, crossed=False))
+    """Training part and holdout of the base features."""
+    rows = feature_rows(spark, root, crossed=False)
     return rows.where(~F.col("in_holdout")), rows.where(F.col("in_holdout"))
 
 
@@ -68,61 +66,31 @@ def random_forest_fit(spark: SparkSession, root: str, params: dict | None = None
 
 # --- boosting -----------------------------------------------------------------------
 
-def fit_boosting(train: DataFrame, p: dict, seed: int = MODEL_SEED):
-    """A fitted booster with ``transform`` giving ``prediction`` (and a score)."""
-    if p.get("loss", "deviance") == "exponential":
-        return Tm.boosting_exponential(train, p, seed)
-    return Tm.boosting_deviance(p, seed).fit(train)
-
-
-def boosting_scorer(folded: DataFrame, seed: int = MODEL_SEED):
-    folds = sorted(r[0] for r in folded.select("fold").distinct().collect())
-
-    def accuracy(args) -> float:
-        p, f = args
-        model = fit_boosting(folded.where(F.col("fold") != f), p, seed)
-        pred = model.transform(folded.where(F.col("fold") == f))
-        return pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-
-    def score(params: dict, param: str, values: list) -> list:
-        jobs = [({**params, param: v}, f) for v in values for f in folds]
-        accs = parallel_map(accuracy, jobs)
-        out = []
-        for i, _ in enumerate(values):
-            vals = [a for a in accs[i * len(folds):(i + 1) * len(folds)] if a is not None]
-            out.append(sum(vals) / len(vals) if vals else None)
-        return out
-    return score
-
-
-def ordered_training_folds(train: DataFrame, k: int = 10) -> DataFrame:
-    folded = stratified_folds(train, M.KEY, "label", k)
-    return materialize(folded, work_path(train.sparkSession, "folded_rows", fresh=True))
-
-
 def boosting_search(train: DataFrame, stages=S.BOOSTING_STAGES, base=BOOSTING_BASE, k: int = 10):
-    folded = Tm.vectorized(ordered_training_folds(train.drop("vec"), k))
-    return S.stepwise(stages, base, boosting_scorer(folded))
+    """Stepwise search over boosted trees by accuracy on ordered stratified folds."""
+    folded = materialize(stratified_folds(train, M.KEY, "label", k), work_path(train.sparkSession, "folded_rows", fresh=True))
+    return S.stepwise(stages, base, pattern_scorer(folded, MODEL_SEED))
 
 
 def boosting_stepwise_search(spark: SparkSession, root: str) -> DataFrame:
+    """Stepwise tuning of boosted trees; the final parameters are refitted on the whole
+    training part and the model is saved."""
     train, _ = split_rows(spark, root)
     params, trials = boosting_search(train)
-    model = fit_boosting(train, params)
-    Tm.save_model(model, work_path(spark, "models", "boosting_search", fresh=True))
+    fit_boosting(train, params, MODEL_SEED).save(work_path(spark, "models", "boosting_search", fresh=True))
     return trials_frame(spark, trials)
 
 
 def boosted_trees_deviance(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
+    """Holdout probabilities of trees boosted on the log loss."""
     train, holdout = split_rows(spark, root)
-    model = Tm.boosting_deviance({**BOOSTING_BASE, **(params or {})}, MODEL_SEED).fit(train)
-    p1 = vector_to_array(F.col("probability"))[1]
-    return model.transform(holdout).select(M.KEY, p1.alias("probability"),
-                                           (p1 > 0.5).cast("int").alias("prediction"))
+    model = fit_boosting(train, {**BOOSTING_BASE, **(params or {})}, MODEL_SEED)
+    chance = 1 / (1 + F.exp(-F.col("score")))
+    return model.transform(holdout).select(M.KEY, chance.alias("probability"), (chance > 0.5).cast("int").alias("prediction"))
 
 
 def boosted_trees_exponential(spark: SparkSession, root: str, params: dict | None = None) -> DataFrame:
+    """Holdout scores of trees boosted on the exponential loss."""
     train, holdout = split_rows(spark, root)
-    model = Tm.boosting_exponential(train, {**BOOSTING_BASE, "loss": "exponential", **(params or {})},
-                                    MODEL_SEED)
+    model = fit_boosting(train, {**BOOSTING_BASE, "loss": "exponential", **(params or {})}, MODEL_SEED)
     return model.transform(holdout).select(M.KEY, "score", F.col("prediction").cast("int"))
