@@ -69,13 +69,6 @@ def null_if(c: str | Column, values: Iterable) -> Column:
     return F.when(~c.isin(list(values)), c)
 
 
-def set_where(c: str | Column, pred: Column, value) -> Column:
-    """``value`` where ``pred`` holds, the column elsewhere; a NULL predicate
-    (a missing operand) does not match."""
-    return F.when(F.coalesce(pred, F.lit(False)), F.lit(value) if not isinstance(value, Column)
-                  else value).otherwise(col_of(c))
-
-
 def is_present(c: str | Column) -> Column:
     """True when the value is not NULL (empty text still counts as present)."""
     return col_of(c).isNotNull()
@@ -136,17 +129,3 @@ def match_key(name: str | Column) -> Column:
     """Name key that gives spouses the same value: drop the bracket, then the M-title."""
     without_bracket = replace_pattern(name, BRACKET_PATTERN, "")
     return replace_pattern(without_bracket, M_TITLE_PATTERN, ", ")
-
-
-def cross_key(left: str | Column, right: str | Column, sep: str = "_") -> Column:
-    """``<left><sep><right>`` with booleans spelled True/False; any NULL part gives NULL."""
-    def text(c: Column) -> Column:
-        s = c.cast("string")
-        return F.when(s == "true", F.lit("True")).when(s == "false", F.lit("False")).otherwise(s)
-    return F.concat(text(col_of(left)), F.lit(sep), text(col_of(right)))
-
-
-def bool_text(c: str | Column) -> Column:
-    """Boolean spelled 'True' / 'False' (NULL stays NULL)."""
-    c = col_of(c)
-    return F.when(c, F.lit("True")).when(~c, F.lit("False"))

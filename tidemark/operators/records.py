@@ -20,8 +20,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFr
     return (df.withColumn("__rank", F.row_number().over(w))
               .where(F.col("__rank") == 1)
               .drop("__rank"))
-
-
-def distinct_records(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop repeated deliveries of the same record (identical on ``keys``)."""
-    return df.dropDuplicates(list(keys))

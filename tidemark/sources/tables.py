@@ -57,11 +57,6 @@ def read_written_table(spark: SparkSession, path: str, schema: StructType | str)
             .option("mode", "FAILFAST").schema(schema).csv(path))
 
 
-def write_predictions(df: DataFrame, key: str, col: str, name: str, path: str) -> None:
-    """Keyed hard labels ``(key, name)`` as CSV with a header."""
-    write_table(df.select(key, df[col].cast("int").alias(name)), path)
-
-
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to a new folder and read it back.
 
