@@ -54,6 +54,16 @@ def test_tree_reduction_of_partials(spark):
     assert total[0] == 10000 and total[1] == sum(range(10000))
 
 
+def test_long_partial_sums_reach_the_driver_as_one_vector(spark, monkeypatch):
+    df = spark.range(200).repartition(6)
+    received = []
+    collect = type(df).collect
+    monkeypatch.setattr(type(df), "collect", lambda self: received.append(collect(self)) or received[-1])
+    total = sum_partials(df, lambda batch: np.arange(400_000) * float(len(batch["id"])), 400_000)
+    assert np.array_equal(total, 200.0 * np.arange(400_000))
+    assert sum(len(row["v"]) for row in received[-1]) == 8 * 400_000
+
+
 def test_imputer_with_many_groups_joins_the_same_means(spark):
     from tidemark.operators.fitted import GroupMeanImputer
     # Made-up rows: 200 groups, every seventh value missing.
