@@ -59,8 +59,10 @@ def test_wider_bins_keep_every_row(spark, small_root):
     most = int(len(fine.bins) * 0.8)
     wide = counted_patterns(folded, most)
     assert len(wide.bins) <= most and wide.counts.sum() == fine.counts.sum()
-    with pytest.raises(ValueError):
-        counted_patterns(folded, 5)
+    coarse = counted_patterns(folded, 5)
+    assert coarse.counts.sum() == fine.counts.sum()
+    assert [len(e) for e in coarse.edges] == [min(len(e), 1) for e in fine.edges]
+    assert np.array_equal(coarse.bins.max(0) > 0, fine.bins.max(0) > 0)
 
 
 @pytest.mark.parametrize("limits", [{}, {"min_split": 60, "min_leaf": 15, "max_leaves": 5, "subsample": 0.5}])
