@@ -3,6 +3,8 @@ splitting, bucketed ordinals and tree-reduced partial sums."""
 
 from __future__ import annotations
 
+from hashlib import md5
+
 import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 from tidemark.models.partials import sum_partials
 from tidemark.operators.groups import attach_by_key, key_counts
 from tidemark.operators.ordinal import add_ordinal
-from tidemark.operators.splits import stratified_folds
+from tidemark.operators.splits import holdout, stratified_folds
+from tidemark.plans import manifest as M
 
 
 def test_hot_keys_split_out_give_the_same_counts(spark):
@@ -98,3 +101,39 @@ def test_exact_quantiles_with_buckets_match_numpy(spark):
         profiling.add_ordinal = original
     for col, data in (("a", vals), ("b", vals * 2)):
         assert np.allclose(got[col], np.quantile(data, [0.25, 0.5, 0.75]), rtol=0, atol=1e-12)
+
+
+def optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_holdout_flags_the_smallest_hashes_and_moves_no_rows(spark):
+    ids = [*range(300), None, 7]
+    df = spark.createDataFrame([(i, "x") for i in ids], "id long, other string")
+    found = holdout(df, "id", 0.1, seed=3)
+    plan = optimized(found)
+    assert "Window" not in plan and "Join" not in plan
+    order = sorted(ids, key=lambda i: (-1, -1) if i is None else (int(md5(f"3:{i}".encode()).hexdigest()[:15], 16), i))
+    key = lambda i: -1 if i is None else i
+    assert sorted((r["id"] for r in found.where("in_holdout").collect()), key=key) == sorted(order[:31], key=key)
+
+
+def test_holdout_flags_the_exact_number_among_equal_keys(spark):
+    df = spark.createDataFrame([(5,)] * 20 + [(None,)] * 3, "id long")
+    assert holdout(df, "id", 0.5).where("in_holdout").count() == 12
+    assert holdout(df, "id", 0.05).where("in_holdout and id is null").count() == 2
+    assert holdout(df.limit(0), "id").count() == 0
+
+
+def test_ordinals_of_a_few_groups_need_no_second_shuffle(spark):
+    df = spark.range(1000).select("id", (F.col("id") % 2).alias("label"))
+    ranked = add_ordinal(df, [F.col("id")], F.col("id"), ["label"], rows=1000, rows_per_bucket=100)
+    assert "strategy=broadcast" in optimized(ranked)
+    assert ranked.where("ordinal <> id div 2").count() == 0
+
+
+def test_each_title_pattern_is_matched_once_a_row(spark):
+    rows = spark.createDataFrame([("Doe, Mrs. Al (Bo C.)", "male", "C1", 0)], "name string, sex string, cabin string, parch int")
+    titled = M.PassengerDerivations().transform(rows).select("title_norm")
+    assert optimized(titled).count("Mrs\\. .*") == 1
+    assert titled.first()[0] == "Mrs"
