@@ -112,6 +112,29 @@ def test_groups_of_heavily_edited_copies_match_brute_force(spark):
     assert len(set(label)) > 20 and {r.doc_id: r.component_id for r in got} == dict(enumerate(label))
 
 
+def test_copies_edited_apart_are_not_paired_with_each_other(spark, monkeypatch):
+    rng = random.Random(4)
+    base, texts = words(6, 150), []
+    for _ in range(300):
+        copy = list(base)
+        for at in rng.sample(range(0, 150, 6), 6):    # too far from each other, not from the base
+            copy[at] = f"w{rng.randrange(40)}"
+        texts.append(" ".join(copy))
+    pairs, write = [], near_dedup.stored
+
+    def counted(df, name):
+        out = write(df, name)
+        if name == "near_dedup_pairs":
+            pairs.append(out.count())
+        return out
+
+    monkeypatch.setattr(near_dedup, "stored", counted)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_dedup.near_groups(docs).count() == 300
+    # Each text meets at most one hub in each band; after that, only linked texts become a pair.
+    assert pairs[0] <= near_dedup.BINS // near_dedup.BAND * len(texts) and sum(pairs[1:]) == 0
+
+
 def test_components_of_chain_star_and_loop(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
