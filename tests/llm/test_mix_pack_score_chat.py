@@ -8,10 +8,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tidemark.llm import chat_format, ngram_scoring, packing, source_mixing
+from tidemark.session import BATCH_BYTES, TEXT_BATCH_BYTES
 
 
 def test_mix_reaches_targets(spark):
@@ -156,3 +159,19 @@ def test_windows_read_back(spark):
         own.sort()
         assert [(t.role, t.text) for t in got[c].turns] == [x[1:] for x in own]
         assert got[c].loss_text == "".join(t for _, role, t in own if role == "assistant")
+
+
+def test_pipeline_sends_long_texts_in_small_batches(spark):
+    docs = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 1000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"n": [batch.num_rows], "bytes": [batch.nbytes]})
+
+    try:
+        packed = corpus_pipeline.pack_sequences(spark, docs, "")
+        found = docs.mapInArrow(sizes, "n long, bytes long").collect()
+        assert sum(r.n for r in found) == 3000 and max(r.bytes for r in found) < 1.1 * TEXT_BATCH_BYTES
+        assert packed.agg(F.sum("length")).first()[0] == packed.select("doc_id", "doc_tokens").distinct().agg(F.sum("doc_tokens")).first()[0]
+    finally:
+        spark.conf.unset(BATCH_BYTES)

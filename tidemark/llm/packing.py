@@ -66,7 +66,8 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known = np.zeros(0, np.uint64)    # keys of the encoded words, ascending
+        self.slots = np.zeros(0, np.int64)     # and where their ids are
         self.counts = [np.zeros(0, np.int64)]
         self.ids = [np.zeros(0, np.uint32)]
 
@@ -76,17 +77,18 @@ class TextEncoder:
             self._forget()
         starts, ends, keys, whole, first = self._units(raw, at)
         different, where, back = np.unique(keys, return_index=True, return_inverse=True)
-        get = self.known.get
-        slot = np.fromiter((get(k, -1) for k in different.tolist()), np.int64, len(different))
+        place = np.searchsorted(self.known, different)
+        slot = np.append(self.slots, -1)[place]
+        slot[np.append(self.known, np.uint64(0))[place] != different] = -1
         new = np.flatnonzero(slot < 0)
         if len(new):
             # Units that white space opens come first: they can be encoded as one long text.
             begin, end = starts[where[new]], ends[where[new]]
             joined = self.cutter.space[raw[begin]] & ~self.cutter.space[raw[end - 1]] & ~whole[where[new]]
             order = np.argsort(~joined, kind="stable")
-            new, begin, end = new[order], begin[order], end[order]
-            slot[new] = len(self.known) + np.arange(len(new))
-            self.known.update(zip(different[new].tolist(), slot[new].tolist()))
+            slot[new[order]] = len(self.known) + np.arange(len(new))
+            self.known, self.slots = (np.insert(old, place[new], more[new]) for old, more in ((self.known, different), (self.slots, slot)))
+            begin, end = begin[order], end[order]
             self._learn(raw, begin, end, int(joined.sum()))
         counts, ids = np.concatenate(self.counts), np.concatenate(self.ids)
         self.counts, self.ids = [counts], [ids]
